@@ -35,7 +35,7 @@ def sensor_timestamp(text: Column | str) -> Column:
 def decimal_value(text: Column | str) -> Column:
     """Plain decimal text to DOUBLE; '', 'NaN', 'n/a' and the like give NULL."""
     t = _c(text)
-    return F.when(t.rlike(DECIMAL_PATTERN), F.try_cast(t, "double"))
+    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
 
 
 def is_missing(text: Column | str) -> Column:

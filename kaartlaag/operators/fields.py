@@ -146,7 +146,7 @@ def conform_to_descriptor(df: DataFrame, fields: list[Mapping]) -> DataFrame:
         elif typ == "timestamp":
             val = F.try_to_timestamp(src.cast("string"))
         else:
-            val = F.try_cast(src, typ)
+            val = src.try_cast(typ)
         meta = {k: f[k] for k in ("unit", "lang", "description", "type") if k in f}
         cols.append(val.alias(f["name"], metadata=meta))
     return df.select(*cols)
