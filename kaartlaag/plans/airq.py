@@ -302,3 +302,17 @@ def run_approx_distinct_sensors_per_hour(spark, tables):
 def run_approx_pm10_quantiles_per_sensor(spark, tables):
     """Approximate pm10 quantiles per sensor."""
     return approx_pm10_quantiles_per_sensor(_raw(spark, tables))
+
+
+def nearest_sensor_per_postcode(pc4_centroids: DataFrame, raw: DataFrame) -> DataFrame:
+    """Each 4-character postcode centroid with its nearest sensor (great circle)."""
+    from ..operators.nearest import nearest
+    sensors = sensor_positions(raw)
+    c = pc4_centroids.where(F.col("level") == "pc4").select(F.col("code").alias("pc4"), "lon", "lat")
+    return nearest(c, "pc4", sensors, "sensorname")
+
+
+def run_nearest_sensor_per_postcode(spark, tables):
+    """Nearest sensor per postcode area."""
+    from .register import run_postcode_centroids
+    return nearest_sensor_per_postcode(run_postcode_centroids(spark, tables), _raw(spark, tables))

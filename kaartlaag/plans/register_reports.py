@@ -443,3 +443,30 @@ def run_approx_distinct_postcodes_per_town(spark, tables):
     """Approximate distinct postcodes per town."""
     t = _tables(spark, tables)
     return approx_distinct_postcodes_per_town(t["towns"], t["streets"], t["addresses"])
+
+
+# Grid cell edge in RD metres for finding touching building footprints.
+BLOCK_CELL_M = 200.0
+
+
+def building_blocks(buildings: DataFrame, cell_size: float = BLOCK_CELL_M) -> DataFrame:
+    """Blocks of buildings whose footprints touch or overlap, directly or through others.
+
+    Columns: identificatie, block (smallest id in the block, text order), size.
+    """
+    from ..functions import geometry as G
+    from ..operators.graph import component_sizes, connected_components
+    from ..operators.spatial import intersecting_pairs
+    b = G.with_wkt_geometry(buildings.select("identificatie", "geovlak"), "geovlak", "__g", 28992)
+    b = b.where(F.col("__g").isNotNull() & (F.col("__g")["type"].isin("Polygon", "MultiPolygon")))
+    b = b.withColumn("__g", G.force_2d(F.col("__g"))).select("identificatie", "__g")
+    pairs = intersecting_pairs(b, "identificatie", "__g", cell_size)
+    labels = connected_components(b.select(F.col("identificatie").alias("id")),
+                                  pairs.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    return component_sizes(labels).select(F.col("id").alias("identificatie"),
+                                          F.col("component").alias("block"), "size")
+
+
+def run_building_blocks(spark, tables):
+    """Blocks of touching buildings."""
+    return building_blocks(_tables(spark, tables)["buildings"])
