@@ -140,9 +140,13 @@ def conform_to_descriptor(df: DataFrame, fields: list[Mapping]) -> DataFrame:
         typ = kinds.get(f.get("type", "xsd:string"), "string")
         src = F.col(f"`{c}`")
         if typ == "date":
-            val = F.coalesce(F.try_to_date(src.cast("string"), F.lit("yyyy-MM-dd")),
-                             F.when(src.cast("string").rlike(r"^\d{4}$"),
-                                    F.try_to_date(F.concat(src.cast("string"), F.lit("-01-01")))))
+            txt = src.cast("string")
+            val = F.coalesce(
+                F.when(txt.rlike(r"^\d{4}-\d{2}-\d{2}$"),
+                       F.try_to_timestamp(txt, F.lit("yyyy-MM-dd")).cast("date")),
+                F.when(txt.rlike(r"^\d{4}$"),
+                       F.try_to_timestamp(F.concat(txt, F.lit("-01-01")), F.lit("yyyy-MM-dd"))
+                       .cast("date")))
         elif typ == "timestamp":
             val = F.try_to_timestamp(src.cast("string"))
         else:
