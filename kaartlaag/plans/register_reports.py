@@ -456,10 +456,13 @@ def building_blocks(buildings: DataFrame, cell_size: float = BLOCK_CELL_M) -> Da
     """
     from ..functions import geometry as G
     from ..operators.graph import component_sizes, connected_components
-    from ..operators.spatial import intersecting_pairs
-    b = G.with_wkt_geometry(buildings.select("identificatie", "geovlak"), "geovlak", "__g", 28992)
+    from ..operators.spatial import intersecting_pairs, spread
+    b = spread(buildings.select("identificatie", "geovlak"))
+    b = G.with_wkt_geometry(b, "geovlak", "__g", 28992)
     b = b.where(F.col("__g").isNotNull() & (F.col("__g")["type"].isin("Polygon", "MultiPolygon")))
-    b = b.withColumn("__g", G.force_2d(F.col("__g"))).select("identificatie", "__g")
+    # Footprints are parsed once and kept in the checkpoint folder: the
+    # self-join and every component round read them again.
+    b = b.withColumn("__g", G.force_2d(F.col("__g"))).select("identificatie", "__g").checkpoint()
     pairs = intersecting_pairs(b, "identificatie", "__g", cell_size)
     labels = connected_components(b.select(F.col("identificatie").alias("id")),
                                   pairs.select(F.col("a").alias("src"), F.col("b").alias("dst")))
