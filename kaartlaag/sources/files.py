@@ -137,7 +137,7 @@ def read_row_xml(spark: SparkSession, path: str, fields: Sequence[str], row_tag:
     the scan, before any shuffle, so later steps can follow input order.
     Each file is read whole by one task; many files read in parallel.
     """
-    docs = spark.read.option("wholetext", "true").text(path).select(
+    docs = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias(file_col), "value")
     pattern = rf"(<{row_tag}(?:\s[^>]*)?>.*?</{row_tag}>|<{row_tag}(?:\s[^>]*)?/>)"
     recs = docs.select(file_col, F.posexplode(F.regexp_extract_all(
