@@ -5,7 +5,9 @@ Components in MapReduce and Beyond", SoCC 2014) needs O(log^2 n) rounds,
 however long the chains in the graph.  Each round is a few joins and
 aggregates; the edge set is checkpointed into the shared checkpoint folder
 after every round, so lineage stays short and a lost executor costs at most
-one round.
+one round.  Rounds are written as Parquet tables below the shared folder
+(``spark.checkpoint.dir``) and read back; the final labels are returned as a
+written table too, and the round tables are removed.
 """
 
 from __future__ import annotations
@@ -13,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import Scratch
+
 
 def _undirected(edges: DataFrame) -> DataFrame:
     e = edges.where(F.col("src") != F.col("dst"))
@@ -41,13 +45,15 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
 
     ``vertices`` has column ``id``; ``edges`` has ``src`` and ``dst`` of the
     same type (any ordered type).  Returns ``id, component``; an isolated
-    vertex is its own component.  Needs a checkpoint folder on the session.
+    vertex is its own component.  Needs ``spark.checkpoint.dir``.
     """
+    spark = edges.sparkSession
+    scratch = Scratch(spark, "components")
     e = edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull())
-    e = e.where(F.col("src") != F.col("dst")).checkpoint()
-    for _ in range(max_rounds):
-        large = _large_star(e).checkpoint()
-        small = _small_star(large).checkpoint()
+    e = scratch.table(e.where(F.col("src") != F.col("dst")).distinct(), "edges")
+    for i in range(max_rounds):
+        large = scratch.table(_large_star(e), f"large{i}")
+        small = scratch.table(_small_star(large), f"small{i}")
         changed = small.exceptAll(e).limit(1).count() + e.exceptAll(small).limit(1).count()
         e = small
         if changed == 0:
@@ -57,7 +63,11 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     label = e.groupBy("src").agg(F.min("dst").alias("m"))
     v = vertices.select("id").distinct()
     j = v.join(label, v["id"] == label["src"], "left")
-    return j.select("id", F.least(F.col("id"), F.coalesce(F.col("m"), F.col("id"))).alias("component"))
+    out = j.select("id", F.least(F.col("id"), F.coalesce(F.col("m"), F.col("id"))).alias("component"))
+    path = f"{scratch.root}-labels"
+    out.write.mode("overwrite").parquet(path)
+    scratch.close()
+    return spark.read.parquet(path)
 
 
 def component_sizes(labels: DataFrame) -> DataFrame:

@@ -177,26 +177,24 @@ def postcode_points(units: DataFrame, addresses: DataFrame) -> DataFrame:
 def postcode_centroids(points: DataFrame) -> DataFrame:
     """Centroids per 4-character, 5-character and full postcode.
 
-    Columns: level ('pc4', 'pc5', 'pc6'), code, lon, lat, n_points.  Points
-    are summed per full postcode once; coarser levels add those sums and
-    counts, which gives the same means as averaging the points directly.
+    Columns: level ('pc4', 'pc5', 'pc6'), code, lon, lat, n_points.  One pass:
+    points are summed per full postcode, each postcode row then contributes
+    its sums and counts to its three levels, which gives the same means as
+    averaging the points of each level directly.
     """
     ok = F.col("lon").isNotNull() & F.col("lat").isNotNull()
     pc6 = points.groupBy("pc6").agg(
         F.sum(F.when(ok, F.col("lon"))).alias("sx"), F.sum(F.when(ok, F.col("lat"))).alias("sy"),
         F.count(F.when(ok, F.lit(1))).alias("n"))
-
-    def level(name: str, code) -> DataFrame:
-        g = pc6.groupBy(code.alias("code")).agg(F.sum("sx").alias("sx"), F.sum("sy").alias("sy"),
-                                                F.sum("n").alias("n"))
-        return g.select(F.lit(name).alias("level"), "code",
-                        (F.col("sx") / F.col("n")).alias("lon"),
-                        (F.col("sy") / F.col("n")).alias("lat"),
-                        F.col("n").cast("bigint").alias("n_points"))
-
-    return (level("pc4", F.substring("pc6", 1, 4))
-            .unionByName(level("pc5", F.substring("pc6", 1, 5)))
-            .unionByName(level("pc6", F.col("pc6"))))
+    levels = F.array(
+        F.struct(F.lit("pc4").alias("level"), F.substring("pc6", 1, 4).alias("code")),
+        F.struct(F.lit("pc5").alias("level"), F.substring("pc6", 1, 5).alias("code")),
+        F.struct(F.lit("pc6").alias("level"), F.col("pc6").alias("code")))
+    per_level = pc6.select(F.inline(levels), "sx", "sy", "n")
+    g = per_level.groupBy("level", "code").agg(F.sum("sx").alias("sx"), F.sum("sy").alias("sy"),
+                                               F.sum("n").alias("n"))
+    return g.select("level", "code", (F.col("sx") / F.col("n")).alias("lon"),
+                    (F.col("sy") / F.col("n")).alias("lat"), F.col("n").cast("bigint").alias("n_points"))
 
 
 POSTCODE_CENTROIDS_SQL = """

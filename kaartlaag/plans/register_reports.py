@@ -7,6 +7,8 @@ group with a third of all rows is still spread over many tasks.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -457,12 +459,16 @@ def building_blocks(buildings: DataFrame, cell_size: float = BLOCK_CELL_M) -> Da
     from ..functions import geometry as G
     from ..operators.graph import component_sizes, connected_components
     from ..operators.spatial import intersecting_pairs, spread
+    from ..session import job_dir
+    from ..sinks.layers import materialize
     b = spread(buildings.select("identificatie", "geovlak"))
     b = G.with_wkt_geometry(b, "geovlak", "__g", 28992)
     b = b.where(F.col("__g").isNotNull() & (F.col("__g")["type"].isin("Polygon", "MultiPolygon")))
-    # Footprints are parsed once and kept in the checkpoint folder: the
-    # self-join and every component round read them again.
-    b = b.withColumn("__g", G.force_2d(F.col("__g"))).select("identificatie", "__g").checkpoint()
+    # Footprints are parsed once into a table in the shared folder: the
+    # self-join and the vertex list read them again.
+    b = b.withColumn("__g", G.force_2d(F.col("__g"))).select("identificatie", "__g")
+    b = materialize(b, job_dir(buildings.sparkSession, "building_blocks", str(uuid.uuid4())) +
+                    "/footprints", ["identificatie"])
     pairs = intersecting_pairs(b, "identificatie", "__g", cell_size)
     labels = connected_components(b.select(F.col("identificatie").alias("id")),
                                   pairs.select(F.col("a").alias("src"), F.col("b").alias("dst")))

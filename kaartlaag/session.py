@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -39,3 +40,31 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str):
     """Read one named table of a tables folder."""
     return spark.read.parquet(table_path(folder, name))
+
+
+class Scratch:
+    """Intermediate tables of one run, written below the shared folder.
+
+    A written table cuts lineage like a checkpoint but computes its plan
+    once.  ``close`` removes exactly the folders this object wrote.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.root = f"{shared_dir(spark)}/kaartlaag/scratch/{job}-{uuid.uuid4().hex}"
+        self._written: list[str] = []
+
+    def table(self, df, name: str):
+        path = f"{self.root}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        self._written.append(path)
+        return self.spark.read.parquet(path)
+
+    def close(self) -> None:
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        root = jvm.org.apache.hadoop.fs.Path(self.root)
+        fs = root.getFileSystem(conf)
+        for p in self._written:
+            fs.delete(jvm.org.apache.hadoop.fs.Path(p), True)
+        fs.delete(root, False)
