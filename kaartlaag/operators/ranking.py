@@ -75,22 +75,30 @@ def suffix_duplicate_ids(df: DataFrame, id: str, block: str, order_by: Sequence[
 
 
 def previous_in_order(df: DataFrame, key: str, block: str, order_by: Sequence[str],
-                      values: Sequence[str], prefix: str = "prev_") -> DataFrame:
+                      values: Sequence[str], prefix: str = "prev_",
+                      tails: DataFrame | None = None) -> DataFrame:
     """Attach the values of the previous row of the same key in (block, order_by) order.
 
     ``block`` must be a function of the order (such as the day of a
     timestamp that leads ``order_by``).  Within a block a lag window does
     the work; a block's first row takes the last row of the key's previous
     non-empty block, found on a table with one row per (key, block).
+
+    ``tails`` supplies that table when ``df`` holds only some blocks of a
+    longer history: columns ``key``, ``block`` and ``__prev``, a struct of
+    ``values`` from the last row before the block (NULL if none).
     """
     order = _cols(order_by)
     inner = Window.partitionBy(key, block).orderBy(*order)
     lagged = df.withColumns({f"{prefix}{v}": F.lag(v).over(inner) for v in values})
     lagged = lagged.withColumn("__first", F.row_number().over(inner) == 1)
-    last = df.groupBy(key, block).agg(
-        F.max_by(F.struct(*[F.col(v) for v in values]), F.struct(*order)).alias("__last"))
-    wb = Window.partitionBy(key).orderBy(block)
-    tail = last.select(key, block, F.lag("__last").over(wb).alias("__prev"))
+    if tails is not None:
+        tail = tails.select(key, block, "__prev")
+    else:
+        last = df.groupBy(key, block).agg(
+            F.max_by(F.struct(*[F.col(v) for v in values]), F.struct(*order)).alias("__last"))
+        wb = Window.partitionBy(key).orderBy(block)
+        tail = last.select(key, block, F.lag("__last").over(wb).alias("__prev"))
     joined = lagged.join(tail, _null_safe_on(lagged, tail, [key, block]), "left")
     fixed = {f"{prefix}{v}": F.when(F.col("__first"), F.col("__prev")[v]).otherwise(
         F.col(f"{prefix}{v}")) for v in values}

@@ -117,24 +117,75 @@ def pm10_alerts(readings: DataFrame, threshold: float = 50.0) -> DataFrame:
     return pm10_alerts_typed(t.select("id", "sensorname", "srv_ts", "pm10"), threshold)
 
 
+ALERT_COLUMNS = ["sensorname", "id", "srv_ts", "pm10"]
+
+
+def _overwrite_days(df: DataFrame, path: str, *partitions: str) -> None:
+    """Replace exactly the partitions present in ``df``; others stay as they are."""
+    (df.write.partitionBy(*partitions).option("partitionOverwriteMode", "dynamic")
+     .mode("overwrite").parquet(path))
+
+
+def _read_days(spark: SparkSession, path: str, days, epoch: int | None = None) -> DataFrame:
+    """The given UTC-day partitions of a day-partitioned folder, listing only those folders."""
+    tail = f"/epoch={epoch}" if epoch is not None else ""
+    return spark.read.option("basePath", path).parquet(*[f"{path}/day={d}{tail}" for d in days])
+
+
 def alert_stream(stream: DataFrame, store: str, out: str, checkpoint: str, threshold: float = 50.0,
                  available_now: bool = True):
     """Keep the alert set current from a stream of readings.
 
-    Each batch's valid readings are written to the reading store under the
-    batch id (a replay rewrites the same folder), then the alerts are
-    recomputed from the store, so late readings move alerts to where they
-    belong and no alert is ever repeated.
+    The work per batch follows the days the batch touches, not the length of
+    the history:
+
+    * valid readings go to ``store/readings/day=D/epoch=E`` (a replayed
+      batch rewrites its own partitions);
+    * ``store/days`` keeps the last reading per (sensor, UTC day), rebuilt
+      for the touched days;
+    * alerts are recomputed for the touched days and, per sensor, the next
+      day holding its readings (whose first reading may have a new
+      predecessor); the last reading before each recomputed day comes from
+      ``store/days``.
+
+    ``out`` is partitioned by day; every recomputed day is replaced whole and
+    carries one marker row with a NULL id, so a day left without alerts is
+    replaced too.  Read it with :func:`read_alerts`.  Late readings move
+    alerts to where they belong and no alert is ever repeated.
     """
     spark = stream.sparkSession
+    readings, per_day = f"{store}/readings", f"{store}/days"
+    key, order = "sensorname", ["srv_ts", "id"]
 
     def step(batch: DataFrame, epoch: int) -> None:
         t = airq.typed_readings(batch).where(F.col("srv_ts").isNotNull() & F.col("pm10").isNotNull())
-        t.select("id", "sensorname", "srv_ts", "pm10").write.mode("overwrite").parquet(
-            f"{store}/epoch={epoch}")
-        kept = spark.read.parquet(store).drop("epoch")
-        alerts = pm10_alerts_typed(kept, threshold)
-        alerts.write.mode("overwrite").parquet(out)
+        t = t.select("id", key, "srv_ts", "pm10").withColumn("day", V.utc_date("srv_ts"))
+        # The distinct UTC days of one batch: a handful of partition values.
+        touched = [r.day for r in t.select("day").distinct().collect()]
+        if not touched:
+            return
+        _overwrite_days(t.withColumn("epoch", F.lit(epoch)), readings, "day", "epoch")
+        new = _read_days(spark, readings, touched, epoch)
+        last = _read_days(spark, readings, touched).groupBy(key, "day").agg(
+            F.max_by(F.struct("srv_ts", "id", "pm10"), F.struct(*order)).alias("last"))
+        _overwrite_days(last, per_day, "day")
+        days = spark.read.parquet(per_day)
+        pairs = new.select(key, "day").distinct()
+        later = pairs.alias("p").join(days.alias("d"), F.col(f"p.{key}").eqNullSafe(F.col(f"d.{key}"))
+                                      & (F.col("d.day") > F.col("p.day")))
+        nxt = later.groupBy(F.col(f"p.{key}"), F.col("p.day")).agg(F.min("d.day").alias("next_day"))
+        # Touched days plus each touched sensor's next stored day: partition values again.
+        affected = sorted(set(touched) | {r.next_day for r in nxt.select("next_day").distinct().collect()})
+        r = _read_days(spark, readings, affected).drop("epoch").dropDuplicates(["id"])
+        blocks = r.select(key, "day").distinct()
+        before = blocks.alias("b").join(days.alias("d"), F.col(f"b.{key}").eqNullSafe(F.col(f"d.{key}"))
+                                        & (F.col("d.day") < F.col("b.day")))
+        tails = before.groupBy(F.col(f"b.{key}").alias(key), F.col("b.day").alias("day")).agg(
+            F.max_by(F.struct(F.col("d.last")["pm10"].alias("pm10")), F.col("d.day")).alias("__prev"))
+        alerts = _alerts_over(r, threshold, tails).select(*ALERT_COLUMNS, "day")
+        markers = spark.createDataFrame([(d,) for d in affected], "day date").select(
+            *[F.lit(None).cast(alerts.schema[c].dataType).alias(c) for c in ALERT_COLUMNS], "day")
+        _overwrite_days(alerts.unionByName(markers), out, "day")
 
     w = stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=LIVE_INTERVAL)
@@ -151,11 +202,21 @@ def pm10_alerts_typed(t: DataFrame, threshold: float = 50.0) -> DataFrame:
     predecessor is found per (sensor, UTC day) and stitched across days, so
     a busy sensor's history is never sorted in one task.
     """
-    t = t.dropDuplicates(["id"]).withColumn("__day", V.utc_date("srv_ts"))
-    p = previous_in_order(t, "sensorname", "__day", ["srv_ts", "id"], ["pm10"])
+    t = t.dropDuplicates(["id"]).withColumn("day", V.utc_date("srv_ts"))
+    return _alerts_over(t, threshold).select(*ALERT_COLUMNS)
+
+
+def _alerts_over(t: DataFrame, threshold: float, tails: DataFrame | None = None) -> DataFrame:
+    """Rows of ``t`` (with its UTC ``day``) whose pm10 rises above ``threshold``."""
+    p = previous_in_order(t, "sensorname", "day", ["srv_ts", "id"], ["pm10"], tails=tails)
     lim = F.lit(threshold)
     rise = (F.col("pm10") > lim) & (F.col("prev_pm10").isNull() | (F.col("prev_pm10") <= lim))
-    return p.where(rise).select("sensorname", "id", "srv_ts", "pm10")
+    return p.where(rise)
+
+
+def read_alerts(spark: SparkSession, out: str) -> DataFrame:
+    """The alert set kept by :func:`alert_stream`, without its day markers."""
+    return spark.read.parquet(out).where(F.col("id").isNotNull()).select(*ALERT_COLUMNS)
 
 
 # --- jobs over a tables folder ------------------------------------------------
@@ -193,4 +254,4 @@ def run_sensor_alert_stream(spark: SparkSession, tables: str, threshold: float =
     base = job_dir(spark, "sensor_alert_stream", _source(tables))
     alert_stream(stream_files(spark, _source(tables)), f"{base}/store", f"{base}/alerts",
                  f"{base}/checkpoint", threshold)
-    return spark.read.parquet(f"{base}/alerts")
+    return read_alerts(spark, f"{base}/alerts")

@@ -59,7 +59,7 @@ def test_alert_stream_equals_batch_alerts(spark, small, scratch):
     raw = _split(spark, small, f"{scratch}/in")
     L.alert_stream(L.stream_files(spark, _files(f"{scratch}/in"), max_files_per_trigger=1),
                    f"{scratch}/store", f"{scratch}/alerts", f"{scratch}/ck")
-    got = spark.read.parquet(f"{scratch}/alerts")
+    got = L.read_alerts(spark, f"{scratch}/alerts")
     assert rows_of(got) == rows_of(L.pm10_alerts(raw))
 
 
@@ -72,3 +72,36 @@ def test_alerts_follow_time_order_not_arrival(spark):
         .withColumns({"rssi": F.lit(None).cast("bigint"), "lat": F.lit(None).cast("double"),
                       "lon": F.lit(None).cast("double")})
     assert sorted(r.id for r in L.pm10_alerts(raw).collect()) == [1, 3]
+
+
+def _readings(spark, rows):
+    """Made-up readings (id, sensorname, srv_ts, pm10) with the other columns empty."""
+    return spark.createDataFrame(rows, "id bigint, sensorname string, srv_ts string, pm10 string") \
+        .withColumns({c: F.lit(None).cast("string") for c in ["temp", "pm2_5", "no2", "humidity"]}) \
+        .withColumns({"rssi": F.lit(None).cast("bigint"), "lat": F.lit(None).cast("double"),
+                      "lon": F.lit(None).cast("double")})
+
+
+def test_alert_stream_late_day_reaches_next_stored_day(spark, scratch):
+    batches = [
+        [(1, "s", "2026-03-01 09:00:00.000+00", "10"), (3, "s", "2026-03-03 08:00:00.000+00", "60"),
+         (6, "t", "2026-03-03 10:00:00.000+00", "80"), (7, None, "2026-03-01 10:00:00.000+00", "90")],
+        # Late: the last reading of 1 March now precedes 3 March's first, which stops being an alert
+        # and leaves 3 March with only sensor t's alert.
+        [(4, "s", "2026-03-01 23:00:00.000+00", "70"), (8, "u", "2026-03-05 10:00:00.000+00", "55")],
+        # Later still: a quiet 2 March reading makes 3 March's first reading an alert again; a copy
+        # of reading 1 changes nothing.
+        [(5, "s", "2026-03-02 12:00:00.000+00", "20"), (1, "s", "2026-03-01 09:00:00.000+00", "10"),
+         (9, "u", "2026-03-05 09:00:00.000+00", "51")],
+    ]
+    src = f"{scratch}/in"
+    seen = []
+    expected_ids = [[3, 6, 7], [4, 6, 7, 8], [3, 4, 6, 7, 9]]
+    for i, rows in enumerate(batches):
+        _readings(spark, rows).coalesce(1).write.parquet(f"{src}/part{i}")
+        seen += rows
+        L.alert_stream(L.stream_files(spark, _files(src)), f"{scratch}/store", f"{scratch}/alerts",
+                       f"{scratch}/ck")
+        got = L.read_alerts(spark, f"{scratch}/alerts")
+        assert rows_of(got) == rows_of(L.pm10_alerts(_readings(spark, seen)))
+        assert sorted(r.id for r in got.collect()) == expected_ids[i]
