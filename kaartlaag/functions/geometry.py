@@ -319,6 +319,29 @@ def planar_length(geom: Column) -> Column:
     return F.coalesce(total, F.lit(0.0))
 
 
+def _ring_area(ring: Column) -> Column:
+    """Absolute shoelace area of one closed ring (planar units squared)."""
+    twice = _segment_sum(ring, lambda a, b: a[0] * b[1] - b[0] * a[1])
+    return F.abs(twice) / 2
+
+
+def planar_area(geom: Column) -> Column:
+    """Planar area of the polygon parts: each shell less its holes, summed.
+
+    Points and lines add nothing; NULL geometry gives NULL.  Meant for
+    projected coordinates such as RD metres.
+    """
+    def part_area(p):
+        rings = p["rings"]
+        shell = F.when(F.size(rings) > 0, _ring_area(F.get(rings, 0))).otherwise(F.lit(0.0))
+        holes = F.aggregate(F.slice(rings, 2, F.greatest(F.size(rings) - 1, F.lit(0))),
+                            F.lit(0.0), lambda acc, r: acc + _ring_area(r))
+        return F.when(p["type"] == "Polygon", shell - holes).otherwise(F.lit(0.0))
+
+    return F.when(geom.isNotNull(), F.aggregate(geom["parts"], F.lit(0.0),
+                                                lambda acc, p: acc + part_area(p)))
+
+
 def line_endpoints(geom: Column) -> Column:
     """First and last vertex (x, y) of every line of the geometry."""
     lines = F.flatten(F.transform(geom["parts"], lambda p: p["rings"]))

@@ -283,6 +283,40 @@ LEFT JOIN (SELECT pc4, sum(m2) AS total_m2, median(m2) AS median_m2 FROM p GROUP
 """
 
 
+def building_footprints(buildings: DataFrame) -> DataFrame:
+    """One row per building id, the same version the building layer keeps, with the
+    planar area of its footprint in RD square metres (NULL when the footprint is
+    missing, malformed or not a polygon)."""
+    from ..functions import geometry as G
+    from ..operators.ranking import distinct_on
+    b = buildings.select("identificatie", F.col("pandstatus").alias("status"), "bouwjaar", "geovlak")
+    b = distinct_on(b, ["identificatie"])
+    b = G.with_wkt_geometry(b, "geovlak", "__g", 28992)
+    poly = F.col("__g")["type"].isin("Polygon", "MultiPolygon")
+    return b.select("identificatie", F.when(poly, G.planar_area(F.col("__g"))).alias("area_m2"))
+
+
+def building_footprint_area_by_postcode(buildings: DataFrame, links: DataFrame, units: DataFrame,
+                                        addresses: DataFrame) -> DataFrame:
+    """Buildings and their footprint area per 4-character postcode area.
+
+    A building lies in every postcode area that one of its units' main
+    addresses lies in, and counts once per area.  Columns: pc4, buildings,
+    with_area (buildings with a polygon footprint), total_area_m2 and
+    median_area_m2 over those footprints, in RD square metres.
+    """
+    bp = (links.select("identificatie", F.col("gerelateerdpand").alias("bid"))
+          .join(_unit_pc4(units, addresses), "identificatie").select("bid", "pc4").distinct())
+    fp = building_footprints(buildings).withColumnRenamed("identificatie", "bid")
+    j = bp.join(fp, "bid")
+    agg = j.groupBy("pc4").agg(F.count(F.lit(1)).alias("buildings"),
+                               F.count("area_m2").alias("with_area"),
+                               F.sum("area_m2").alias("total_area_m2"))
+    med = exact_median(j, ["pc4"], "area_m2", "median_area_m2", bucket=F.floor("area_m2"))
+    return agg.join(med, "pc4", "left").select("pc4", "buildings", "with_area", "total_area_m2",
+                                               "median_area_m2")
+
+
 def building_age_by_town(buildings, links, units, addresses, streets, towns) -> DataFrame:
     """Per town: buildings located through their units' addresses, and their construction years."""
     years = buildings.groupBy("identificatie").agg(F.min("bouwjaar").alias("year"))
@@ -447,6 +481,13 @@ def run_approx_distinct_postcodes_per_town(spark, tables):
     return approx_distinct_postcodes_per_town(t["towns"], t["streets"], t["addresses"])
 
 
+def run_building_footprint_area_by_postcode(spark, tables):
+    """Footprint area of buildings per 4-character postcode area."""
+    t = _tables(spark, tables)
+    return building_footprint_area_by_postcode(t["buildings"], t["unit_buildings"], t["units"],
+                                               t["addresses"])
+
+
 # Grid cell edge in RD metres for finding touching building footprints.
 BLOCK_CELL_M = 200.0
 
