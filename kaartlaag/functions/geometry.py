@@ -106,7 +106,8 @@ def with_wkt_geometry(df: DataFrame, src: str, out: str, srid: int | None = None
     ``SRID=n;`` prefix are accepted; the prefix wins over ``srid``.
 
     The parse runs as three projections so that each intermediate value is
-    computed once per row, however often later steps refer to it.
+    computed once per row, however often later steps refer to it; filters on
+    ``out`` run after the parse, never inside it.
     """
     h, j = "__wkt_head", "__wkt_json"
     text = F.col(src)
@@ -151,7 +152,11 @@ def with_wkt_geometry(df: DataFrame, src: str, out: str, srid: int | None = None
     closed = F.forall(g["parts"], lambda p: (p["type"] != "Polygon") | _closed(p["rings"]))
     fixed = F.struct(g["type"].alias("type"), F.coalesce(g["srid"], geom_srid).alias("srid"),
                      g["parts"].alias("parts"))
-    return df.withColumn(out, F.when(g.isNotNull() & closed, fixed)).drop(h, j)
+    # The result leaves a one-element explode: Catalyst keeps a later filter
+    # on the geometry above the generator instead of pushing it below with
+    # the whole parse inlined, which would parse every row twice.
+    keep = [F.col(c) for c in df.columns if c not in (h, j, out)]
+    return df.select(*keep, F.explode(F.array(F.when(g.isNotNull() & closed, fixed))).alias(out))
 
 
 def point_xy(text: Column | str) -> Column:
