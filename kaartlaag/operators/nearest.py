@@ -6,7 +6,9 @@ At grid level ``c`` every target is keyed by its cubic cell and every
 candidate by the 27 cells around its own; a query whose best candidate lies
 within chord ``c`` is settled, since anything outside those cells is farther.
 Unsettled queries move to the next, coarser level.  The last level's cells
-hold the whole sphere, so every query is settled.
+hold the whole sphere, so every query is settled.  Inputs and each level's
+results are written once below the shared folder (``spark.checkpoint.dir``);
+the loop ends as soon as no query is left open.
 """
 
 from __future__ import annotations
@@ -16,6 +18,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import Scratch
+
 EARTH_RADIUS_M = 6371008.8
 # Cell edges in chord units (radius 1): about 1.3 km, 6 km, 32 km, 160 km, 800 km, all.
 LEVELS = [2e-4, 1e-3, 5e-3, 2.5e-2, 0.125, 2.01]
@@ -56,6 +60,10 @@ def nearest(queries: DataFrame, qkey: str, candidates: DataFrame, ckey: str,
               "__clon", "__clat", "__c")
     offsets = F.array(*[F.struct(F.lit(i).alias("dx"), F.lit(j).alias("dy"), F.lit(k).alias("dz"))
                         for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)])
+    # Both inputs are computed once and kept in the shared folder; every level
+    # reads them again.
+    scratch = Scratch(queries.sparkSession, "nearest")
+    q, c = scratch.table(q, "queries"), scratch.table(c, "candidates")
     settled = []
     remaining = q
     for i, size in enumerate(levels):
@@ -76,16 +84,21 @@ def nearest(queries: DataFrame, qkey: str, candidates: DataFrame, ckey: str,
         last = i == len(levels) - 1
         done = best if last else best.where(F.col("__b")["ch"] <= F.lit(size))
         done = done.select(qkey, F.col("__b")["k"].alias(ckey), F.col("__b")["d"].alias("distance_m"))
-        if not last:
-            done = done.checkpoint()
-        settled.append(done)
         if last:
+            settled.append(done)
+            break
+        done = scratch.table(done, f"settled{i}")
+        settled.append(done)
+        remaining = scratch.table(remaining.join(done.select(qkey), qkey, "left_anti"), f"open{i}")
+        if remaining.isEmpty():
             break
-        remaining = remaining.join(done.select(qkey), qkey, "left_anti").checkpoint()
     out = settled[0]
     for s in settled[1:]:
         out = out.unionByName(s)
-    return out
+    path = f"{scratch.root}-result"
+    out.write.mode("overwrite").parquet(path)
+    scratch.close()
+    return queries.sparkSession.read.parquet(path)
 
 
 def max_chord(level: float) -> float:
