@@ -7,10 +7,13 @@ import os
 from collections import defaultdict
 
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
+from kaartlaag.functions import geometry as G
 from kaartlaag.operators.graph import component_sizes, connected_components
 from kaartlaag.operators.nearest import EARTH_RADIUS_M, nearest
+from kaartlaag.operators.spatial import intersecting_pairs
 from kaartlaag.plans import register_reports as RR
 
 
@@ -87,3 +90,12 @@ def test_nearest_sensor_query_covers_every_centroid(spark, small):
     assert got.count() == got.select("pc4").distinct().count() > 0
     assert got.where(F.col("distance_m") < 0).count() == 0
     assert cents.count() > 0
+
+
+@pytest.mark.parametrize("crowded", [0, 3])
+def test_split_cells_find_the_same_pairs(spark, small, crowded):
+    b = G.with_wkt_geometry(spark.read.parquet(f"{small}/buildings.parquet"), "geovlak", "g", 28992)
+    b = b.where(F.col("g").isNotNull()).select("identificatie", "g")
+    plain = {tuple(r) for r in intersecting_pairs(b, "identificatie", "g", 200.0).collect()}
+    split = {tuple(r) for r in intersecting_pairs(b, "identificatie", "g", 200.0, crowded).collect()}
+    assert plain and split == plain
