@@ -9,6 +9,7 @@ operations.  The ids equal those of encoding each whole text.
 
 from __future__ import annotations
 
+import json
 import os
 import sys
 from dataclasses import dataclass, field
@@ -18,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from .words import SPACES, text_bytes
+from .words import LOWER, SPACES, text_bytes
 
 #: A Python worker forgets its chunks beyond this number, to bound its memory.
 MOST_CHUNKS = 3_000_000
@@ -78,6 +79,8 @@ class Encoder:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(self.definition)
         self.tokenizer.encode_special_tokens = True
+        normalizer = json.dumps(json.loads(self.definition)["normalizer"])
+        self.table = LOWER if '"Lowercase"' in normalizer else None  # then more chunks are alike
 
     @staticmethod
     def of_worker(definition: str) -> Encoder:
@@ -111,6 +114,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's begin; a null text has none."""
         data, offsets = text_bytes(texts)
+        data = data if self.table is None else self.table[data]
         starts = chunk_starts(data, offsets)
         if not len(starts):
             return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
