@@ -29,8 +29,8 @@ from .schemas import LONG, extended
 from .words import Words, hash_runs, slices, split_words, text_bytes, word_hashes
 
 SLICE_BYTES = 4 << 20
-#: Hash partitions for each shuffle partition: small enough to hold one in memory, and dealt evenly.
-PARTS = 4
+#: Hash partitions for each shuffle partition: more are dealt evenly, but rows grow with their square.
+PARTS = 2
 ENTRIES = "part long, hashes binary, ids binary, places binary"
 #: Stands for a null id, which counts as later than every other.
 NO_ID = np.iinfo(np.int64).max
