@@ -49,8 +49,8 @@ WKT_TYPES = {
     "GEOMETRYCOLLECTION": "GeometryCollection",
 }
 
-# A WKT number: optional minus, digits, optional fraction and exponent.
-NUM = r"-?\d++(?:\.\d++)?+(?:[eE][-+]?\d++)?+"
+# A WKT number: optional sign, digits or a fraction or both, optional exponent.
+NUM = r"[-+]?(?:\d++(?:\.\d++)?+|\.\d++)(?:[eE][-+]?\d++)?+"
 COORD = rf"{NUM}(?:\s++{NUM}){{1,3}}+"
 POINT_BODY = rf"\(\s*+{COORD}\s*+\)"
 PTS = rf"\(\s*+{COORD}(?:\s*+,\s*+{COORD})*+\s*+\)"
@@ -60,7 +60,7 @@ MPOINT_ITEM = rf"(?:{POINT_BODY}|{COORD})"
 MPOINTS = rf"\(\s*+{MPOINT_ITEM}(?:\s*+,\s*+{MPOINT_ITEM})*+\s*+\)"
 
 HEADER = (
-    r"(?i)^\s*+(?:SRID\s*=\s*(\d+)\s*;)?\s*"
+    r"(?is)^\s*+(?:SRID\s*=\s*(\d+)\s*;)?\s*"
     r"(GEOMETRYCOLLECTION|MULTIPOLYGON|MULTILINESTRING|MULTIPOINT|POLYGON|LINESTRING|POINT)"
     r"\s*(ZM|Z|M)?\s*(.*?)\s*$"
 )
@@ -79,7 +79,9 @@ _JSON_OPTS = {"allowNumericLeadingZeros": "true"}
 
 def _to_json_text(body: Column) -> Column:
     """Rewrite a WKT coordinate body as nested JSON arrays."""
-    j = F.regexp_replace(body, rf"({NUM})\s++({NUM})\s++({NUM})\s++({NUM})", "[$1,$2,$3]")
+    j = F.regexp_replace(body, r"(?<![eE\d.])\+", "")
+    j = F.regexp_replace(j, r"(?<!\d)\.(?=\d)", "0.")
+    j = F.regexp_replace(j, rf"({NUM})\s++({NUM})\s++({NUM})\s++({NUM})", "[$1,$2,$3]")
     j = F.regexp_replace(j, rf"({NUM})\s++({NUM})\s++({NUM})", "[$1,$2,$3]")
     j = F.regexp_replace(j, rf"({NUM})\s++({NUM})", "[$1,$2]")
     return F.translate(j, "()", "[]")
@@ -94,7 +96,10 @@ def _part(kind: str, rings: Column) -> Column:
 
 
 def _closed(rings: Column) -> Column:
-    return F.forall(rings, lambda r: (F.size(r) > 0) & (F.get(r, 0) == F.get(r, F.size(r) - 1)))
+    def place(vertex: Column) -> Column:
+        return F.slice(vertex, 1, 2)  # heights needn't meet
+
+    return F.forall(rings, lambda r: (F.size(r) > 0) & (place(F.get(r, 0)) == place(F.get(r, F.size(r) - 1))))
 
 
 def with_wkt_geometry(df: DataFrame, src: str, out: str, srid: int | None = None) -> DataFrame:

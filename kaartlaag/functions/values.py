@@ -11,10 +11,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # 'yyyy-MM-dd HH:mm:ss.SSS' followed by a whole-hour UTC offset such as '+02'.
-SENSOR_TS_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}[+-]\d{2}$"
+SENSOR_TS_PATTERN = r"\A\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}[+-]\d{2}\z"
 SENSOR_TS_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSX"
 # A plain decimal number: optional sign, digits, optional fraction.
-DECIMAL_PATTERN = r"^[+-]?\d+(\.\d+)?$"
+DECIMAL_PATTERN = r"\A[+-]?\d+(\.\d+)?\z"
 
 
 def _c(c: Column | str) -> Column:

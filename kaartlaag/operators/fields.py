@@ -100,10 +100,10 @@ def cast_fields(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 
 def digits_to_bigint(c: Column | str, what: str = "id") -> Column:
-    """Digit text to BIGINT (leading zeros vanish); any other text fails the job."""
+    """Digit text to BIGINT (leading zeros vanish); other text, or a number beyond BIGINT, fails the job."""
     c = F.col(c) if isinstance(c, str) else c
     return F.when(c.isNull(), F.lit(None).cast("bigint")).when(
-        c.rlike(r"^[0-9]{1,18}$"), c.cast("bigint")).otherwise(
+        c.rlike(r"\A[0-9]+\z"), F.regexp_replace(c, r"\A0+(?=[0-9])", "").cast("bigint")).otherwise(
         F.raise_error(F.concat(F.lit(f"{what} is not a number: "), c)).cast("bigint"))
 
 

@@ -12,6 +12,8 @@ written table too, and the round tables are removed.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,7 +42,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return spokes.unionByName(hub).distinct()
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every vertex with the smallest vertex of its component.
 
     ``vertices`` has column ``id``; ``edges`` has ``src`` and ``dst`` of the
@@ -51,15 +53,13 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     scratch = Scratch(spark, "components")
     e = edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull())
     e = scratch.table(e.where(F.col("src") != F.col("dst")).distinct(), "edges")
-    for i in range(max_rounds):
+    for i in count():
         large = scratch.table(_large_star(e), f"large{i}")
         small = scratch.table(_small_star(large), f"small{i}")
         changed = small.exceptAll(e).limit(1).count() + e.exceptAll(small).limit(1).count()
         e = small
         if changed == 0:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
     label = e.groupBy("src").agg(F.min("dst").alias("m"))
     v = vertices.select("id").distinct()
     j = v.join(label, v["id"] == label["src"], "left")

@@ -107,8 +107,8 @@ def garage_rows(features: DataFrame) -> DataFrame:
 
 
 def garages_layer(features: DataFrame) -> DataFrame:
-    """One object per garage feature: state, free spaces and capacities; title Name."""
-    g = garage_rows(features)
+    """One object per garage, with its newest state, free spaces and capacities; title Name."""
+    g = latest_per_key(garage_rows(features), "Name", ["PubDate", "State"], GARAGE_FIELDS[1:] + ["geometry"])
     return g.select(F.col("Name").alias("id"), F.col("Name").alias("title"), *GARAGE_FIELDS,
                     "geometry")
 

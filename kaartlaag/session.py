@@ -6,6 +6,7 @@ import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -32,6 +33,35 @@ def job_dir(spark: SparkSession, job: str, *keys: str) -> str:
     return f"{shared_dir(spark)}/kaartlaag/{job}/{tag}"
 
 
+def stream_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The folder of a streaming job's state over the files at ``source``.
+
+    A stream takes a file that it has read for done, whatever is in it later.
+    So the state goes on while files are only added; once a known file has
+    changed or gone, the job gets a new folder and starts afresh.
+    """
+    root = job_dir(spark, job, source)
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source)
+             .select("path", "modificationTime", "length"))
+    past = f"{root}/runs"
+    schema = files.withColumn("run", F.lit("")).withColumn("at", F.current_timestamp()).schema
+    exists = _exists(spark, past)
+    last = spark.read.schema(schema).parquet(past).orderBy(F.desc("at")).select("run").first() if exists else None
+    run = last.run if last else None
+    if run:
+        known = spark.read.schema(schema).parquet(past).where(F.col("run") == run).select(*files.columns).distinct()
+        if known.join(files, files.columns, "left_anti").limit(1).count():
+            run = None
+    run = run or uuid.uuid4().hex
+    files.withColumn("run", F.lit(run)).withColumn("at", F.current_timestamp()).write.mode("append").parquet(past)
+    return f"{root}/{run}"
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
 def table_path(folder: str, name: str) -> str:
     """Path of a named Parquet table inside a tables folder."""
     return f"{folder.rstrip('/')}/{name}.parquet"

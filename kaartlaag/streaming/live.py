@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ..operators.ranking import previous_in_order
 from ..plans import airq
 from ..functions import values as V
-from ..session import job_dir, table_path
+from ..session import stream_dir, table_path
 
 LIVE_INTERVAL = "60 seconds"
 
@@ -227,7 +227,7 @@ def _source(tables: str) -> str:
 
 def run_air_quality_live_refresh(spark: SparkSession, tables: str) -> DataFrame:
     """Run the live air quality refresh over the readings and return the live layer."""
-    base = job_dir(spark, "air_quality_live_refresh", _source(tables))
+    base = stream_dir(spark, "air_quality_live_refresh", _source(tables))
     agg = live_air_quality(stream_files(spark, _source(tables)))
     publish_complete(agg, f"{base}/layer", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/layer")
@@ -235,7 +235,7 @@ def run_air_quality_live_refresh(spark: SparkSession, tables: str) -> DataFrame:
 
 def run_air_quality_hourly_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Run the hourly means stream over the readings and return its result."""
-    base = job_dir(spark, "air_quality_hourly_stream", _source(tables))
+    base = stream_dir(spark, "air_quality_hourly_stream", _source(tables))
     agg = hourly_stream(stream_files(spark, _source(tables)))
     publish_complete(agg, f"{base}/result", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/result")
@@ -243,7 +243,7 @@ def run_air_quality_hourly_stream(spark: SparkSession, tables: str) -> DataFrame
 
 def run_reading_dedup_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Pass the readings through the exactly-once stream and return the written set."""
-    base = job_dir(spark, "reading_dedup_stream", _source(tables))
+    base = stream_dir(spark, "reading_dedup_stream", _source(tables))
     dedup_stream(stream_files(spark, _source(tables)), f"{base}/readings", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/readings")
 
@@ -251,7 +251,7 @@ def run_reading_dedup_stream(spark: SparkSession, tables: str) -> DataFrame:
 def run_sensor_alert_stream(spark: SparkSession, tables: str, threshold: float = 50.0
                             ) -> DataFrame:
     """Run the pm10 alert stream over the readings and return the alerts."""
-    base = job_dir(spark, "sensor_alert_stream", _source(tables))
+    base = stream_dir(spark, "sensor_alert_stream", _source(tables))
     alert_stream(stream_files(spark, _source(tables)), f"{base}/store", f"{base}/alerts",
                  f"{base}/checkpoint", threshold)
     return read_alerts(spark, f"{base}/alerts")

@@ -117,3 +117,13 @@ def test_region_ids(spark):
                                   .alias("i")).collect()]
     assert ids == ["nl.GM0363", None, "nl.Utrecht.", "nl.GM1.WK1", None, "nl.BU1.Oost",
                    "nl.prov.noord holland", "nederland"]
+
+
+def test_spellings_of_valid_wkt(spark):
+    square = [[0.0, 0.0], [1.0, 0.0], [1.0, 1.0], [0.0, 0.0]]
+    out = _geo(spark, ["POLYGON ((0 0,\n1 0,\n1 1, 0 0))", "POINT (+1 .5)", "POINT (-.5 1e+2)",
+                       "GEOMETRYCOLLECTION (\nPOLYGON ((0 0, 1 0,\n1 1, 0 0)))"])
+    assert out[0]["coordinates"] == [square]
+    assert [o["coordinates"] for o in out[1:3]] == [[1.0, 0.5], [-0.5, 100.0]]
+    assert out[3] is not None
+    assert _geo(spark, ["POLYGON Z ((0 0 1, 1 0 1, 1 1 1, 0 0 2))"], op=G.force_2d)[0]["coordinates"] == [square]

@@ -84,3 +84,9 @@ def test_centroid_of_repeated_points(spark):
     pts = pts.withColumn("pc4", F.substring("pc6", 1, 4)).withColumn("pc5", F.substring("pc6", 1, 5))
     rows = {r.level: (r.lon, r.lat, r.n_points) for r in R.postcode_centroids(pts).collect()}
     assert rows == {"pc4": (1.0, 1.0, 3), "pc5": (1.0, 1.0, 3), "pc6": (1.0, 1.0, 3)}
+
+
+def test_long_ids_lose_their_leading_zeros(spark):
+    from kaartlaag.operators.fields import digits_to_bigint
+    df = spark.createDataFrame([("00000000000000000123",), ("000",), (None,)], "id string")
+    assert [r.id for r in df.select(digits_to_bigint("id").alias("id")).collect()] == [123, 0, None]

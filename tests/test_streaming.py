@@ -105,3 +105,19 @@ def test_alert_stream_late_day_reaches_next_stored_day(spark, scratch):
         got = L.read_alerts(spark, f"{scratch}/alerts")
         assert rows_of(got) == rows_of(L.pm10_alerts(_readings(spark, seen)))
         assert sorted(r.id for r in got.collect()) == expected_ids[i]
+
+
+def test_a_replaced_file_is_read_again_and_an_added_one_goes_on(spark, small, scratch):
+    readings = spark.read.parquet(os.path.join(small, "air_readings.parquet"))
+    table = f"{scratch}/air_readings.parquet"
+    readings.where("id % 2 = 0").coalesce(1).write.parquet(table)
+
+    def same():
+        now = spark.read.parquet(table)
+        return rows_of(L.run_air_quality_hourly_stream(spark, scratch)) == rows_of(A.air_quality_hourly(now))
+
+    assert same()
+    readings.where("id % 2 = 1").coalesce(1).write.mode("append").parquet(table)
+    assert same()
+    readings.where("id % 3 = 0").coalesce(1).write.mode("overwrite").parquet(table)
+    assert same()
