@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import json
+import uuid
 
 import numpy as np
 import pyarrow as pa
@@ -70,6 +71,7 @@ def encode(docs: DataFrame, tokens: list[bytes], split: str = SPLIT, text_col: s
     A character may be spread over several tokens, which then share a place.
     A null or empty text has no ids.  Existing columns of these names are replaced.
     """
+    job = uuid.uuid4().hex
     definition = definition_of(tokens, split)
     sizes = np.array([len(t) for t in tokens], np.int64)
     kept = docs.drop("ids", "ids_at")
@@ -77,7 +79,7 @@ def encode(docs: DataFrame, tokens: list[bytes], split: str = SPLIT, text_col: s
     text_at = names.index(text_col)
 
     def run(batches):
-        encoder = Encoder.of_worker(definition)
+        encoder = Encoder.of_worker(definition, job)
         for batch in batches:
             texts = batch.column(text_at)
             for a, b in slices(np.diff(text_bytes(texts)[1]) + 1, SLICE_BYTES):

@@ -83,13 +83,12 @@ class Encoder:
         self.table = LOWER if '"Lowercase"' in normalizer else None  # then more chunks are alike
 
     @staticmethod
-    def of_worker(definition: str) -> Encoder:
-        """The worker's encoder for this definition."""
+    def of_worker(definition: str, job: str) -> Encoder:
+        """The worker's encoder for one job; its tasks share what they have seen, and the next job begins anew."""
         store = worker_store()
-        key = ("encoder", hash(definition), len(definition))
-        if key not in store or store[key].definition != definition:
-            store[key] = Encoder(definition)
-        return store[key]
+        if store.get("job") != job:
+            store.update(job=job, encoder=Encoder(definition))
+        return store["encoder"]
 
     def _numbers(self, chunks: pa.Array) -> np.ndarray:
         """Places of distinct chunks in the memory, after adding those that are new."""

@@ -8,6 +8,8 @@ of every size in stock, so nearly every sequence gets filled.
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -64,9 +66,10 @@ def token_pieces(docs: DataFrame, definition: str, end_id: int, capacity: int,
     ``start`` is the number of the document's ids before, ``ids`` are
     little-endian unsigned 32-bit integers.  A null or empty text is ``end_id`` alone.
     """
+    job = uuid.uuid4().hex
 
     def run(batches):
-        encoder = Encoder.of_worker(definition)
+        encoder = Encoder.of_worker(definition, job)
         for batch in batches:
             for a, b in slices(np.diff(text_bytes(batch["text"])[1]) + 1, SLICE_BYTES):
                 ids, at = encoder.encode(batch["text"].slice(a, b - a))

@@ -11,6 +11,7 @@ leaves no half or double files, on any store that Spark writes to.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 import numpy as np
@@ -88,11 +89,12 @@ def write_tokens(docs: DataFrame, path: str, definition: str, end_id: int,
     A null or empty text gives ``end_id`` alone; null ids come first; rows
     with equal ids stay side by side in any order.  Other columns are ignored.
     """
+    job = uuid.uuid4().hex
 
     def encode(batches):
         from pyspark import TaskContext
         shard, block, start = TaskContext.get().partitionId(), 0, 0
-        encoder = Encoder.of_worker(definition)
+        encoder = Encoder.of_worker(definition, job)
         for batch in batches:
             for a, b in slices(np.diff(text_bytes(batch["text"])[1]) + 1, BLOCK_BYTES):
                 ids, at = encoder.encode(batch["text"].slice(a, b - a))
