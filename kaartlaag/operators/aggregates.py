@@ -1,4 +1,4 @@
-"""Aggregations: id lists, centroids, exact medians and import counts.
+"""Aggregations: id lists and exact medians.
 
 Every aggregate here combines map-side or works on a histogram, so a group
 holding a third of all rows still leaves the map tasks as a few rows.
@@ -18,19 +18,6 @@ def collect_ids(df: DataFrame, key: str, value: str, out: str, sep: str = ",") -
         F.sort_array(F.collect_list(F.col(value).cast("bigint"))), sep).alias(out))
 
 
-def group_centroid(df: DataFrame, keys: Sequence[str], x: str = "lon", y: str = "lat",
-                   count: str = "n_points") -> DataFrame:
-    """Mean x and mean y of each group's non-NULL points, repeats counted.
-
-    The centroid of a collection of points: a sum and a count per group,
-    never a list of the points.
-    """
-    ok = F.col(x).isNotNull() & F.col(y).isNotNull()
-    return df.groupBy(*keys).agg(
-        F.avg(F.when(ok, F.col(x))).alias(x), F.avg(F.when(ok, F.col(y))).alias(y),
-        F.count(F.when(ok, F.lit(1))).alias(count))
-
-
 def exact_median(df: DataFrame, keys: Sequence[str], value: str, out: str,
                  bucket: Column | None = None) -> DataFrame:
     """Exact median per group, the mean of the two middle values for an even count.
@@ -93,8 +80,3 @@ def _median_of_histogram(v: DataFrame, keys: list[str], value: str, out: str) ->
     return ranked.groupBy(*keys).agg(
         ((F.min(F.when(F.col("__cum") >= lo, F.col(value))).cast("double")
           + F.min(F.when(F.col("__cum") >= hi, F.col(value))).cast("double")) / 2).alias(out))
-
-
-def import_counts(df: DataFrame, layer: str = "layer") -> DataFrame:
-    """Number of objects per layer."""
-    return df.groupBy(layer).agg(F.count(F.lit(1)).alias("objects"))

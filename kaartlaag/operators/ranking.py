@@ -30,17 +30,17 @@ def distinct_on(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Col
                 ) -> DataFrame:
     """One whole row per key: the first in ``order_by`` (default: all columns).
 
-    Written as ``min_by`` over a struct, which combines map-side, so a key
-    with millions of rows never gathers in one task.  Ordering compares
+    Written as the smallest struct, which combines map-side, so a key with
+    millions of rows never gathers in one task.  Ordering compares
     struct fields left to right with NULLs first; pass a total order for a
     deterministic choice.
     """
     others = [c for c in df.columns if c not in keys]
     if not others:
         return df.dropDuplicates(list(keys))
-    order = _cols(order_by) if order_by else [F.col(c) for c in others]
     row = F.struct(*[F.col(c) for c in others])
-    picked = df.groupBy(*keys).agg(F.min_by(row, F.struct(*order, row)).alias("__row"))
+    first = F.min(F.struct(F.struct(*_cols(order_by)), row))["col2"] if order_by else F.min(row)
+    picked = df.groupBy(*keys).agg(first.alias("__row"))
     return picked.select(*keys, *[F.col("__row")[c].alias(c) for c in others])
 
 

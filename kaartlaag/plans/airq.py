@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from ..functions import values as V
 from ..operators.fields import ci_col, resolve
 from ..operators.ranking import running_max_before
-from ..session import read_table
+from ..session import layers_dir, read_table
+from ..sinks.layers import publish_layer, replace_layer
 
 # Declared fields of the air quality layer: name, type and unit.
 AIRQ_DESCRIPTOR = {
@@ -23,6 +24,7 @@ AIRQ_DESCRIPTOR = {
     "title": "Air quality measurements",
     "category": "environment",
     "subcategory": "airquality",
+    "licence": "CC0",
     "rdf_type": "dbpedia:Measurement",
     "update_rate": 60,
     "fields": [
@@ -119,11 +121,6 @@ def invalid_readings(raw: DataFrame) -> DataFrame:
     return raw.where(bad)
 
 
-def write_quarantine(raw: DataFrame, path: str) -> None:
-    """Write rows with any invalid value to a quarantine folder, replacing it."""
-    invalid_readings(raw).write.mode("overwrite").parquet(path)
-
-
 def sensor_latest_reading(raw: DataFrame) -> DataFrame:
     """Newest valid reading per sensor: greatest srv_ts, ties by greatest id.
 
@@ -264,14 +261,17 @@ def _raw(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "air_readings")
 
 
-def run_air_quality_layer(spark, tables):
-    """Air quality layer objects."""
-    return air_quality_layer(_raw(spark, tables))
+def run_air_quality_layer(spark, tables, out: str | None = None):
+    """Replace the air quality layer, in files of 100 objects, and return its objects."""
+    return publish_layer(air_quality_layer(_raw(spark, tables)), out or layers_dir(spark, tables), "airq",
+                         AIRQ_DESCRIPTOR, per_file=100)
 
 
-def run_reading_conformance(spark, tables):
-    """Missing and invalid values per delivered field."""
-    return reading_conformance(_raw(spark, tables))
+def run_reading_conformance(spark, tables, out: str | None = None):
+    """Set rows with an invalid value aside, and count missing and invalid values per delivered field."""
+    raw = _raw(spark, tables)
+    replace_layer(invalid_readings(raw), out or layers_dir(spark, tables), "airq.quarantine")
+    return reading_conformance(raw)
 
 
 def run_sensor_latest_reading(spark, tables):
@@ -314,5 +314,6 @@ def nearest_sensor_per_postcode(pc4_centroids: DataFrame, raw: DataFrame) -> Dat
 
 def run_nearest_sensor_per_postcode(spark, tables):
     """Nearest sensor per postcode area."""
-    from .register import run_postcode_centroids
-    return nearest_sensor_per_postcode(run_postcode_centroids(spark, tables), _raw(spark, tables))
+    from .register import postcode_centroids, postcode_points
+    points = postcode_points(read_table(spark, tables, "units"), read_table(spark, tables, "addresses"))
+    return nearest_sensor_per_postcode(postcode_centroids(points), _raw(spark, tables))

@@ -1,4 +1,4 @@
-"""Publishing jobs: the whole register import, and GeoJSON export of a layer.
+"""Publishing jobs: the imports that replace many layers at once, and GeoJSON export of a layer.
 
 Layers are written below an output root: the ``out`` argument, or a folder
 below the session's shared folder when none is given.
@@ -6,59 +6,76 @@ below the session's shared folder when none is given.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import geometry as G
-from ..session import job_dir
-from ..sinks.layers import feature_json, replace_layer, to_features, write_geojson
+from ..session import job_dir, layers_dir, read_table
+from ..sinks.layers import count_objects, read_descriptor, read_layer, replace_layer, to_features, write_geojson
+from . import airq, parking, regions, roads
 from . import register as R
 
-UNIT_FIELDS = ["id", "pand_ids", "status", "gebruiksdoel", "oppervlakte", *R.ADDRESS_FIELDS]
-PLOT_FIELDS = ["id", "status", *R.ADDRESS_FIELDS]
-
+#: Imports of the register, with the layers that each one replaces.
+REGISTER_IMPORTS = {
+    ("bag.pand",): R.run_buildings_layer,
+    ("bag.vbo",): R.run_units_layer,
+    ("bag.ligplaats",): R.run_berths_layer,
+    ("bag.standplaats",): R.run_sites_layer,
+    ("bag.pc4", "bag.pc5", "bag.pc6"): R.run_postcode_centroids,
+}
+#: Every import, with the layers that each one replaces.
+ALL_IMPORTS = {
+    ("admr",): regions.run_regions_layer,
+    ("cbs",): partial(regions.run_statistics_layer, replace=True),
+    **REGISTER_IMPORTS,
+    ("nwb",): roads.run_roads_layer,
+    ("parking.areas",): parking.run_parking_rows_layer,
+    ("airq",): airq.run_air_quality_layer,
+}
+
+
+def import_layers(spark: SparkSession, tables: str, root: str, imports: Mapping[Sequence[str], Callable]) -> list[str]:
+    """Run imports into ``root`` and return the names of their layers.
+
+    A failing import leaves its old layers and all others intact; failures
+    are raised after every other import has run.
+    """
+    failures = []
+    for names, run in imports.items():
+        try:
+            run(spark, tables, root)
+        except Exception as exc:
+            failures.append((names, exc))
+    if failures:
+        raise RuntimeError(f"imports failed: {[n for n, _ in failures]}") from failures[0][1]
+    return [name for names in imports for name in names]
 
-def _point_geojson(df: DataFrame) -> DataFrame:
-    df = df.withColumn("__pt", G.point(F.col("lon"), F.col("lat")))
-    return df.withColumn("geometry", G.to_geojson(F.col("__pt"))).drop("__pt")
 
+def register_import(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Build and replace the seven register layers; one row per layer with its object count."""
+    root = out or layers_dir(spark, tables)
+    names = import_layers(spark, tables, root, REGISTER_IMPORTS)
+    return spark.createDataFrame([(n, count_objects(spark, root, n)) for n in names], "layer string, objects bigint")
 
-def register_features(spark: SparkSession, tables: str) -> dict[str, DataFrame]:
-    """Feature rows of the seven register layers, by layer name."""
-    units = _point_geojson(R.run_units_layer(spark, tables))
-    cents = R.run_postcode_centroids(spark, tables)
-    return {
-        "bag.pand": to_features(R.run_buildings_layer(spark, tables), "bag.pand",
-                                ["id", "status", "bouwjaar"], id="id", geometry="geometry"),
-        "bag.vbo": to_features(units, "bag.vbo", UNIT_FIELDS, id="id", title="straat",
-                               geometry="geometry"),
-        "bag.ligplaats": to_features(R.run_berths_layer(spark, tables), "bag.ligplaats",
-                                     PLOT_FIELDS, id="id", title="straat", geometry="geometry"),
-        "bag.standplaats": to_features(R.run_sites_layer(spark, tables), "bag.standplaats",
-                                       PLOT_FIELDS, id="id", title="straat", geometry="geometry"),
-        **{f"bag.{lv}": R.postcode_centroid_features(cents, lv) for lv in ("pc4", "pc5", "pc6")},
-    }
 
+def all_layers_import(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Replace every map layer, and write and return a catalogue of them.
 
-def register_import(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
-    """Build and replace the seven register layers; one row per layer with its object count.
-
-    Each layer replaces only its own folder, so a failing layer leaves the
-    others intact; failures are raised after every other layer is written.
-    Descriptors are merged over the shared register base.  Reruns write the
-    same layers.
+    Columns: layer, category, subcategory, licence (from the layer's
+    descriptor; NULL where it says nothing) and objects.
     """
-    root = out or job_dir(spark, "register_import", tables) + "/layers"
-    counts, failures = [], []
-    for name, feats in register_features(spark, tables).items():
-        try:
-            n = replace_layer(feats, root, name, R.LAYER_DESCRIPTORS[name], base=R.REGISTER_BASE)
-            counts.append((name, n))
-        except Exception as exc:
-            failures.append((name, exc))
-    if failures:
-        raise RuntimeError(f"layers failed: {[n for n, _ in failures]}") from failures[0][1]
-    return spark.createDataFrame(counts, "layer string, objects bigint")
+    root = out or layers_dir(spark, tables)
+    rows = []
+    for name in import_layers(spark, tables, root, ALL_IMPORTS):
+        about = read_descriptor(spark, root, name)
+        rows.append((name, about.get("category"), about.get("subcategory"), about.get("licence"),
+                     count_objects(spark, root, name)))
+    catalogue = spark.createDataFrame(
+        rows, "layer string, category string, subcategory string, licence string, objects bigint")
+    replace_layer(catalogue, root, "catalogue")
+    return read_layer(spark, root, "catalogue")
 
 
 def geojson_export(spark: SparkSession, tables: str, out: str | None = None, batch_size: int = 25
@@ -69,7 +86,7 @@ def geojson_export(spark: SparkSession, tables: str, out: str | None = None, bat
     the files written.
     """
     path = out or job_dir(spark, "geojson_export", tables) + "/features"
-    feats = to_features(R.run_buildings_layer(spark, tables), "bag.pand",
+    feats = to_features(R.buildings_layer(read_table(spark, tables, "buildings")), "bag.pand",
                         ["id", "status", "bouwjaar"], id="id", geometry="geometry")
     write_geojson(feats, path, batch_size)
     text = spark.read.text(path)
@@ -77,13 +94,6 @@ def geojson_export(spark: SparkSession, tables: str, out: str | None = None, bat
                        F.col("value").alias("feature"))
 
 
-def buildings_features(spark: SparkSession, tables: str) -> DataFrame:
-    """GeoJSON Feature text of each building, without writing files."""
-    feats = to_features(R.run_buildings_layer(spark, tables), "bag.pand",
-                        ["id", "status", "bouwjaar"], id="id", geometry="geometry")
-    return feats.select(F.col("id").cast("bigint").alias("id"), feature_json(feats).alias("feature"))
-
-
 def run_register_import(spark, tables):
     """The whole register import."""
     return register_import(spark, tables)

@@ -8,14 +8,18 @@ join and aggregate exchanges.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import geometry as G
 from ..functions import keys as K
-from ..operators.fields import digits_to_bigint
+from ..operators.aggregates import collect_ids
+from ..operators.fields import digits_to_bigint, require_fields
 from ..operators.ranking import distinct_on
-from ..session import read_table
+from ..session import Scratch, layers_dir, read_table
+from ..sinks.layers import materialize, publish_layer
 
 # Descriptor values shared by every register layer, and each layer's own.
 REGISTER_BASE = {
@@ -93,12 +97,8 @@ def attach_building_ids(units: DataFrame, links: DataFrame, buildings: DataFrame
     """Add ``pand_ids``: the unit's linked building ids that exist, comma-joined in
     numeric order, one entry per (link row, building row) pair; NULL when none.
     """
-    versions = buildings.groupBy("identificatie").agg(F.count(F.lit(1)).alias("__n"))
-    pairs = links.join(versions.withColumnRenamed("identificatie", "gerelateerdpand"),
-                       "gerelateerdpand")
-    ids = pairs.groupBy("identificatie").agg(F.array_join(F.sort_array(F.flatten(F.collect_list(
-        F.array_repeat(F.col("gerelateerdpand").cast("bigint"), F.col("__n").cast("int"))))), ",")
-        .alias("pand_ids"))
+    pairs = links.join(buildings.select(F.col("identificatie").alias("gerelateerdpand")), "gerelateerdpand")
+    ids = collect_ids(pairs, "identificatie", "gerelateerdpand", "pand_ids")
     return units.join(ids, "identificatie", "left")
 
 
@@ -167,7 +167,7 @@ def postcode_points(units: DataFrame, addresses: DataFrame) -> DataFrame:
     Columns: pc4, pc5, pc6, lon, lat.  Repeated unit rows repeat; a NULL or
     malformed point keeps its row with NULL coordinates.
     """
-    a = addresses.where(F.col("postcode").isNotNull()).select(
+    a = require_fields(addresses, ["postcode"]).select(
         F.col("identificatie").alias("hoofdadres"), "postcode")
     u = units.select("hoofdadres", "geopunt").join(a, "hoofdadres")
     u = rd_lon_lat(u, "geopunt")
@@ -227,49 +227,59 @@ SELECT 'pc6', pc6, avg(lon), avg(lat), count(lon) FROM ll GROUP BY pc6
 """
 
 
-def postcode_centroid_features(centroids: DataFrame, level: str) -> DataFrame:
-    """Feature rows of one postcode layer: the code is the id, the centroid the geometry."""
-    from ..sinks.layers import to_features
-    c = centroids.where(F.col("level") == level)
-    geo = G.point(F.col("lon"), F.col("lat"))
-    c = c.withColumn("__g", geo).withColumn("geometry", G.to_geojson(F.col("__g")))
-    return to_features(c, f"bag.{level}", ["code", "n_points"], id="code", title="code",
-                       geometry="geometry")
-
-
 # --- jobs over a tables folder ------------------------------------------------
 
 def _t(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, folder, n) for n in names]
 
 
-def run_buildings_layer(spark: SparkSession, tables: str) -> DataFrame:
-    """Buildings layer over the tables in ``tables``."""
-    (b,) = _t(spark, tables, "buildings")
-    return buildings_layer(b)
+def _publish(objects: DataFrame, tables: str, out: str | None, name: str, **how) -> DataFrame:
+    root = out or layers_dir(objects.sparkSession, tables)
+    return publish_layer(objects, root, name, LAYER_DESCRIPTORS[name], REGISTER_BASE, **how)
+
 
+def run_buildings_layer(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Replace the buildings layer and return its objects."""
+    return _publish(buildings_layer(*_t(spark, tables, "buildings")), tables, out, "bag.pand")
 
-def run_units_layer(spark: SparkSession, tables: str) -> DataFrame:
-    """Units layer over the tables in ``tables``."""
-    return units_layer(*_t(spark, tables, "units", "unit_purposes", "unit_buildings", "buildings",
-                           "addresses", "streets", "towns"))
 
+def run_units_layer(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Replace the units layer and return its objects."""
+    units = units_layer(*_t(spark, tables, "units", "unit_purposes", "unit_buildings", "buildings",
+                            "addresses", "streets", "towns"))
+    return _publish(units, tables, out, "bag.vbo", title="straat")
 
-def run_berths_layer(spark: SparkSession, tables: str) -> DataFrame:
-    """Berths layer over the tables in ``tables``."""
-    return berths_layer(*_t(spark, tables, "moorings", "addresses", "streets", "towns"))
 
+def run_berths_layer(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Replace the berths layer and return its objects."""
+    berths = berths_layer(*_t(spark, tables, "moorings", "addresses", "streets", "towns"))
+    return _publish(berths, tables, out, "bag.ligplaats", title="straat")
 
-def run_sites_layer(spark: SparkSession, tables: str) -> DataFrame:
-    """Caravan sites layer over the tables in ``tables``."""
-    return sites_layer(*_t(spark, tables, "moorings", "addresses", "streets", "towns"))
 
+def run_sites_layer(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Replace the caravan sites layer and return its objects."""
+    sites = sites_layer(*_t(spark, tables, "moorings", "addresses", "streets", "towns"))
+    return _publish(sites, tables, out, "bag.standplaats", title="straat")
 
-def run_postcode_points(spark: SparkSession, tables: str) -> DataFrame:
-    """Postcode point table over the tables in ``tables``."""
-    return postcode_points(*_t(spark, tables, "units", "addresses"))
 
+def run_postcode_points(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Write the postcode point table, clustered by postcode, and return it."""
+    points = postcode_points(*_t(spark, tables, "units", "addresses"))
+    root = out or layers_dir(spark, tables)
+    return materialize(points, f"{root}/postcode_points/{uuid.uuid4().hex}", ["pc6"])
 
-def run_postcode_centroids(spark: SparkSession, tables: str) -> DataFrame:
-    """The three postcode centroid levels over the tables in ``tables``."""
-    return postcode_centroids(run_postcode_points(spark, tables))
+
+def run_postcode_centroids(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Replace the three postcode layers and return their objects.
+
+    The point table is written once, and rolled up once for all three.
+    """
+    scratch = Scratch(spark, "centroids")
+    centroids = scratch.table(postcode_centroids(run_postcode_points(spark, tables, out)), "levels")
+    levels = []
+    for level in ("pc4", "pc5", "pc6"):
+        objects = centroids.where(F.col("level") == level).drop("level")
+        written = _publish(objects, tables, out, f"bag.{level}", id="code", title="code")
+        levels.append(written.select(F.lit(level).alias("level"), *written.columns))
+    scratch.close()
+    return levels[0].unionByName(levels[1]).unionByName(levels[2])

@@ -45,7 +45,7 @@ def stream_dir(spark: SparkSession, job: str, source: str) -> str:
              .select("path", "modificationTime", "length"))
     past = f"{root}/runs"
     schema = files.withColumn("run", F.lit("")).withColumn("at", F.current_timestamp()).schema
-    exists = _exists(spark, past)
+    exists = path_exists(spark, past)
     last = spark.read.schema(schema).parquet(past).orderBy(F.desc("at")).select("run").first() if exists else None
     run = last.run if last else None
     if run:
@@ -57,7 +57,13 @@ def stream_dir(spark: SparkSession, job: str, source: str) -> str:
     return f"{root}/{run}"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def layers_dir(spark: SparkSession, tables: str) -> str:
+    """The folder that holds the map layers built from the tables in ``tables``."""
+    return job_dir(spark, "layers", tables)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on any store that Spark reads."""
     place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
 

@@ -1,17 +1,28 @@
 """Layer sinks: feature rows, layer replacement, GeoJSON and JSON-LD export.
 
-A layer is one folder of Parquet feature rows plus a ``_descriptor`` folder
-holding its descriptor as JSON.  Readers skip underscore folders, so the
-descriptor never mixes with the data.
+A layer is a folder.  Each import writes its objects to a new folder inside, and
+then adds a line to ``_versions`` that names it, with the layer's descriptor and
+number of objects.  Readers take the newest line, so an import that fails leaves
+the old objects in place, and a reader never sees half a layer.
 """
 
 from __future__ import annotations
 
 import json
+import logging
+import time
+import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ..functions import geometry as G
+from ..operators.fields import strip_null_attributes
+from ..session import path_exists
+
+log = logging.getLogger(__name__)
 
 FEATURE_COLUMNS = ["layer", "id", "object_id", "title", "data", "geometry"]
 
@@ -35,54 +46,123 @@ def to_features(df: DataFrame, layer: str, fields: Sequence[str], id: str | None
     id_col = id or ("id" if "id" in cols else fields[0])
     data_fields = [f for f in fields if keep_id or f != id_col]
     idc = F.col(id_col).cast("string")
-    return df.select(
+    return strip_null_attributes(df, data_fields, "__data").select(
         F.lit(layer).alias("layer"),
         idc.alias("id"),
         F.concat(F.lit(layer + "."), idc).alias("object_id"),
         (F.col(title).cast("string") if title else F.lit(None).cast("string")).alias("title"),
-        F.to_json(F.struct(*[F.col(f) for f in data_fields])).alias("data"),
+        F.col("__data").alias("data"),
         (F.col(geometry) if geometry else F.lit(None).cast("string")).alias("geometry"),
     )
 
 
+def to_overlay(df: DataFrame, layer: str) -> DataFrame:
+    """Feature rows that add attributes to objects of another layer, named by ``object_id``."""
+    data = strip_null_attributes(df, [c for c in df.columns if c != "object_id"])
+    nothing = F.lit(None).cast("string")
+    return data.select(F.lit(layer).alias("layer"), nothing.alias("id"), "object_id", nothing.alias("title"), "data",
+                       nothing.alias("geometry"))
+
+
 def merge_descriptor(base: Mapping | None, specific: Mapping | None) -> dict:
     """Shallow merge of a layer descriptor over a shared base; specific values win."""
     return {**(base or {}), **(specific or {})}
 
 
+VERSIONS = "version string, at long, objects long, descriptor string"
+
+
+def _newest(spark: SparkSession, path: str) -> Row | None:
+    if not path_exists(spark, f"{path}/_versions"):
+        return None
+    return spark.read.schema(VERSIONS).json(f"{path}/_versions").orderBy(F.desc("at")).first()
+
+
+def _write(rows: DataFrame, path: str, version: str, per_file: int = 0) -> int:
+    seen = Observation()
+    (rows.observe(seen, F.count(F.lit(1)).alias("objects")).write.mode("append")
+     .option("maxRecordsPerFile", per_file).parquet(f"{path}/{version}"))
+    return int(seen.get.get("objects", 0))
+
+
+def _record(spark: SparkSession, path: str, version: str, objects: int, descriptor: str) -> None:
+    log.info("%s: %d objects", path, objects)
+    spark.createDataFrame([(version, time.time_ns(), objects, descriptor)], VERSIONS).coalesce(1) \
+        .write.mode("append").json(f"{path}/_versions")
+
+
 def replace_layer(features: DataFrame, root: str, name: str, descriptor: Mapping | None = None,
-                  base: Mapping | None = None) -> int:
+                  base: Mapping | None = None, per_file: int = 0) -> int:
     """Replace layer ``name`` below ``root`` and return the number of objects written.
 
-    The layer's own folder is overwritten, so old objects are gone even when
-    the new layer is empty, and other layers are untouched.  The count is
-    observed during the write, without a second pass.
+    Old objects are gone even when the new layer is empty, and other layers
+    are untouched.  The count is observed during the write, without a second
+    pass.  ``per_file`` bounds the objects of a file (0: no bound).
+    """
+    path, version = f"{root.rstrip('/')}/{name}", uuid.uuid4().hex
+    objects = _write(features, path, version, per_file)
+    text = json.dumps({"name": name, **merge_descriptor(base, descriptor)}, sort_keys=True)
+    _record(features.sparkSession, path, version, objects, text)
+    return objects
+
+
+def append_layer(features: DataFrame, root: str, name: str) -> int:
+    """Add the feature rows that a layer lacks and return their number.
+
+    Repeating an append changes nothing.  A layer that does not exist yet starts with these rows.
     """
-    obs = Observation(f"layer_{name}")
+    spark, path = features.sparkSession, f"{root.rstrip('/')}/{name}"
+    newest = _newest(spark, path)
+    if newest is None:
+        return replace_layer(features, root, name)
+    known = read_layer(spark, root, name)
+    same = [features[c].eqNullSafe(known[c]) for c in FEATURE_COLUMNS]
+    added = _write(features.join(known, same, "left_anti"), path, newest.version)
+    _record(spark, path, newest.version, newest.objects + added, newest.descriptor)
+    return added
+
+
+def read_layer(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A layer's objects, as its last import left them."""
     path = f"{root.rstrip('/')}/{name}"
-    features.observe(obs, F.count(F.lit(1)).alias("objects")).write.mode("overwrite").parquet(path)
-    desc = merge_descriptor(base, descriptor)
-    desc.setdefault("name", name)
-    spark = features.sparkSession
-    spark.createDataFrame([(json.dumps(desc, sort_keys=True),)], "value string").coalesce(1) \
-        .write.mode("overwrite").text(f"{path}/_descriptor")
-    return int(obs.get.get("objects", 0))
+    return spark.read.parquet(f"{path}/{_newest(spark, path).version}")
+
+
+def read_descriptor(spark: SparkSession, root: str, name: str) -> dict:
+    """A layer's stored descriptor."""
+    return json.loads(_newest(spark, f"{root.rstrip('/')}/{name}").descriptor)
 
 
-def append_layer(features: DataFrame, root: str, name: str) -> None:
-    """Add objects to an existing layer."""
-    features.write.mode("append").parquet(f"{root.rstrip('/')}/{name}")
+def count_objects(spark: SparkSession, root: str, name: str) -> int:
+    """Number of objects in a layer, as counted when they were written."""
+    return _newest(spark, f"{root.rstrip('/')}/{name}").objects
 
 
-def read_layer(spark, root: str, name: str) -> DataFrame:
-    """Read a layer's objects back, merging schemas of appended parts."""
-    return spark.read.option("mergeSchema", "true").parquet(f"{root.rstrip('/')}/{name}")
+#: Columns of a layer's objects that its features keep outside the attributes.
+PLACE_COLUMNS = ["title", "geometry", "lon", "lat"]
 
 
-def read_descriptor(spark, root: str, name: str) -> dict:
-    """Read a layer's stored descriptor."""
-    row = spark.read.text(f"{root.rstrip('/')}/{name}/_descriptor").first()
-    return json.loads(row.value) if row else {}
+def publish_layer(objects: DataFrame, root: str, name: str, descriptor: Mapping | None = None,
+                  base: Mapping | None = None, id: str = "id", title: str | None = None,
+                  per_file: int = 0) -> DataFrame:
+    """Replace a layer by typed objects, and return the objects as read back from it.
+
+    ``objects`` has the column ``id``, attributes, and ``geometry`` (GeoJSON
+    text) or a point in ``lon`` and ``lat``.  The title is the column of that
+    name, else the attribute that ``title`` names.
+    """
+    fields = [f for f in objects.schema if f.name not in PLACE_COLUMNS]
+    rows = objects
+    if "lon" in objects.columns:
+        rows = rows.withColumn("geometry", G.to_geojson(G.point(F.col("lon"), F.col("lat"))))
+    title = "title" if "title" in objects.columns else title
+    features = to_features(rows, name, [f.name for f in fields], id=id, title=title, geometry="geometry")
+    replace_layer(features, root, name, descriptor, base, per_file)
+    data = F.from_json("data", T.StructType(fields))
+    at = F.from_json("geometry", "coordinates array<double>")["coordinates"]
+    place = {"title": F.col("title"), "geometry": F.col("geometry"), "lon": at[0], "lat": at[1]}
+    return read_layer(objects.sparkSession, root, name).select(
+        *[place.get(f.name, data[f.name]).alias(f.name, metadata=f.metadata) for f in objects.schema])
 
 
 def feature_json(features: DataFrame) -> Column:

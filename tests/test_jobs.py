@@ -41,9 +41,9 @@ def test_geojson_export_batches(spark, small, scratch):
 
 def test_quarantine_holds_rows_with_invalid_values(spark, odd, scratch):
     raw = spark.read.parquet(os.path.join(odd, "air_readings.parquet"))
-    A.write_quarantine(raw, f"{scratch}/q")
-    q = spark.read.parquet(f"{scratch}/q")
-    invalid = {r.field: r.invalid for r in A.reading_conformance(raw).collect()}
+    invalid = {r.field: r.invalid for r in A.run_reading_conformance(spark, odd, scratch).collect()}
+    q = read_layer(spark, scratch, "airq.quarantine")
+    assert q.columns == raw.columns
     assert q.count() >= max(invalid.values()) > 0
 
 
