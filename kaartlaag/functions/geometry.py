@@ -87,6 +87,12 @@ def _to_json_text(body: Column) -> Column:
     return F.translate(j, "()", "[]")
 
 
+def _without_empty(body: Column) -> Column:
+    """The members of a Multi geometry that aren't EMPTY."""
+    rest = F.regexp_replace(body, r"(?i)EMPTY\s*,\s*|\s*,\s*EMPTY", "")
+    return F.regexp_replace(rest, r"(?i)^\(\s*EMPTY\s*\)$", "EMPTY")
+
+
 def _arr(depth: int) -> str:
     return "array<" * depth + "double" + ">" * depth
 
@@ -116,12 +122,15 @@ def with_wkt_geometry(df: DataFrame, src: str, out: str, srid: int | None = None
     """
     h, j = "__wkt_head", "__wkt_json"
     text = F.col(src)
+    kind, members = F.upper(F.regexp_extract(text, HEADER, 2)), F.regexp_extract(text, HEADER, 4)
     df = df.withColumn(h, F.struct(
-        F.upper(F.regexp_extract(text, HEADER, 2)).alias("kw"),
-        F.regexp_extract(text, HEADER, 4).alias("body"),
+        kind.alias("kw"),
+        F.when(kind.startswith("MULTI"), _without_empty(members)).otherwise(members).alias("body"),
         F.regexp_extract(text, HEADER, 1).alias("srid")))
-    df = df.withColumn(j, F.when(F.col(h)["kw"] != "GEOMETRYCOLLECTION",
-                                 _to_json_text(F.col(h)["body"])))
+    # A MultiPoint may write its points with and without brackets; the pattern has checked them, so they can go.
+    flat = F.concat(F.lit("("), F.trim(F.translate(F.col(h)["body"], "()", "  ")), F.lit(")"))
+    df = df.withColumn(j, F.when(F.col(h)["kw"] == "MULTIPOINT", _to_json_text(flat))
+                       .when(F.col(h)["kw"] != "GEOMETRYCOLLECTION", _to_json_text(F.col(h)["body"])))
     kw, body, jt = F.col(h)["kw"], F.col(h)["body"], F.col(j)
     geom_srid = F.when(F.col(h)["srid"] != "", F.col(h)["srid"].cast("int")).otherwise(
         F.lit(srid).cast("int"))
@@ -139,8 +148,6 @@ def with_wkt_geometry(df: DataFrame, src: str, out: str, srid: int | None = None
               F.array(_part("LineString", F.array(js(2)))))
         .when((kw == "POLYGON") & body.rlike("^" + RINGS + "$"),
               F.array(_part("Polygon", js(3))))
-        .when((kw == "MULTIPOINT") & body.rlike(r"^\(\s*\(") & body.rlike("^" + MPOINTS + "$"),
-              F.transform(js(3), lambda r: _part("Point", F.array(r))))
         .when((kw == "MULTIPOINT") & body.rlike("^" + MPOINTS + "$"),
               F.transform(js(2), lambda v: _part("Point", F.array(F.array(v)))))
         .when((kw == "MULTILINESTRING") & body.rlike("^" + RINGS + "$"),

@@ -1,4 +1,4 @@
-"""Attribute reshaping: select, rename, drop, remap, constants, casts, filters.
+"""Attribute reshaping: renaming, constants, types and filters.
 
 All of these are single projections or filters, so Catalyst prunes and
 pushes them into the scan.
@@ -26,11 +26,6 @@ def ci_col(df: DataFrame, name: str) -> Column:
     return F.col(f"`{resolve(df, name)}`")
 
 
-def select_fields(df: DataFrame, names: Iterable[str]) -> DataFrame:
-    """Keep only the named source fields (matched case-insensitively), in that order."""
-    return df.select(*[ci_col(df, n) for n in names])
-
-
 def rename_fields(df: DataFrame, mapping: Mapping[str, str | None]) -> DataFrame:
     """Rename fields; renaming to None drops the field.  Unknown names are ignored."""
     keep = {}
@@ -47,12 +42,6 @@ def rename_fields(df: DataFrame, mapping: Mapping[str, str | None]) -> DataFrame
     return df.drop(*drop).withColumnsRenamed(keep)
 
 
-def drop_fields(df: DataFrame, names: Iterable[str]) -> DataFrame:
-    """Remove fields (case-insensitive); absent names are ignored."""
-    lower = {n.lower() for n in names}
-    return df.drop(*[c for c in df.columns if c.lower() in lower])
-
-
 def remap_fields(df: DataFrame, dictionary: Mapping[str, str], unmapped: str = "drop") -> DataFrame:
     """Rename every field through a dictionary, in one projection.
 
@@ -77,28 +66,6 @@ def with_constants(df: DataFrame, **values) -> DataFrame:
     return df.withColumns({k: F.lit(v) for k, v in values.items()})
 
 
-def round_half_away(c: Column) -> Column:
-    """Round a numeric to the nearest integer, halves away from zero."""
-    return F.round(c, 0)
-
-
-def cast_fields(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Cast fields to SQL types with the session's ANSI rules: bad text fails the job.
-
-    Fractional input is rounded before a cast to an integral type, so 2.5
-    becomes 3 rather than being truncated to 2.
-    """
-    integral = {"tinyint", "smallint", "int", "integer", "bigint", "long", "short", "byte"}
-    out = {}
-    for name, typ in types.items():
-        c = F.col(name)
-        src = df.schema[name].dataType
-        if typ.lower() in integral and isinstance(src, (T.DoubleType, T.FloatType, T.DecimalType)):
-            c = round_half_away(c)
-        out[name] = c.cast(typ)
-    return df.withColumns(out)
-
-
 def digits_to_bigint(c: Column | str, what: str = "id") -> Column:
     """Digit text to BIGINT (leading zeros vanish); other text, or a number beyond BIGINT, fails the job."""
     c = F.col(c) if isinstance(c, str) else c
@@ -183,37 +150,21 @@ def union_sources(*dfs: DataFrame) -> DataFrame:
     return out
 
 
-def apply_row_rules(df: DataFrame, id: Column | None = None, title: Column | None = None,
-                    set: Mapping[str, Column] | None = None, keep: Column | None = None) -> DataFrame:
-    """Per-row rules of an import: replace id or title, add fields, or veto rows.
+def register_sql_functions(spark: SparkSession) -> None:
+    """Let SQL text call the address functions ``adres`` and ``nummer_letter_toevoeging``.
 
-    Rules are Column expressions, so they run inside the generated code of
-    the projection rather than as Python callbacks.
+    ``adres`` is a display line such as ``Dam 1 A HS``; ``nummer_letter_toevoeging``
+    the key of a house number, such as ``1ahs``.
     """
-    cols = dict(set or {})
-    if id is not None:
-        cols["id"] = id
-    if title is not None:
-        cols["title"] = title
-    out = df.withColumns(cols) if cols else df
-    return out.where(keep) if keep is not None else out
-
-
-def register_sql_functions(spark: SparkSession) -> None:
-    """Make the address helpers callable from SQL views as temporary functions."""
     spark.sql("""
-        CREATE OR REPLACE TEMPORARY FUNCTION house_number_key(n INT, letter STRING, addition STRING)
+        CREATE OR REPLACE TEMPORARY FUNCTION nummer_letter_toevoeging(nummer INT, letter STRING, toevoeging STRING)
         RETURNS STRING
-        RETURN CASE WHEN n IS NULL THEN NULL
-                    ELSE lower(concat(CAST(n AS STRING), coalesce(letter, ''), coalesce(addition, '')))
-               END
+        RETURN lower(concat(CAST(nummer AS STRING), coalesce(letter, ''), coalesce(toevoeging, '')))
     """)
     spark.sql("""
-        CREATE OR REPLACE TEMPORARY FUNCTION format_address(street STRING, n INT, letter STRING,
-                                                           addition STRING)
+        CREATE OR REPLACE TEMPORARY FUNCTION adres(straat STRING, nummer INT, letter STRING, toevoeging STRING)
         RETURNS STRING
-        RETURN CASE WHEN street IS NULL THEN NULL
-                    WHEN n IS NULL THEN street
-                    ELSE concat_ws(' ', street, CAST(n AS STRING), letter, addition)
+        RETURN CASE WHEN straat IS NULL OR nummer IS NULL THEN straat
+                    ELSE concat_ws(' ', straat, CAST(nummer AS STRING), letter, toevoeging)
                END
     """)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions import values as V
 from ..operators.fields import ci_col, resolve
-from ..operators.ranking import running_max_before
+from ..operators.ranking import previous_in_order, running_max_before
 from ..session import layers_dir, read_table
 from ..sinks.layers import publish_layer, replace_layer
 
@@ -203,6 +203,38 @@ def sensor_positions(raw: DataFrame) -> DataFrame:
         F.avg(lat).alias("lat"), F.avg(lon).alias("lon"))
 
 
+def sensor_outages(raw: DataFrame, gap_hours: float = 6.0) -> DataFrame:
+    """Periods in which a sensor was silent for more than ``gap_hours``.
+
+    Columns: sensorname, last_seen, back_at (NULL: still silent at the newest
+    reading of all sensors) and hours, up to then.  A sensor's readings are
+    compared within days, and days through one row each.
+    """
+    seen = typed_readings(raw).where(F.col("srv_ts").isNotNull()).select("sensorname", "srv_ts").distinct()
+    newest = seen.agg(F.max("srv_ts")).scalar()
+    steps = previous_in_order(seen.withColumn("day", V.utc_date("srv_ts")), "sensorname", "day", ["srv_ts"], ["srv_ts"])
+    silent = steps.select("sensorname", F.col("prev_srv_ts").alias("last_seen"), F.col("srv_ts").alias("back_at"))
+    last = seen.groupBy("sensorname").agg(F.max("srv_ts").alias("last_seen"))
+    every = silent.unionByName(last.withColumn("back_at", F.lit(None).cast("timestamp")))
+    until = F.unix_micros(F.coalesce("back_at", newest))
+    return every.withColumn("hours", (until - F.unix_micros("last_seen")) / F.lit(3.6e9)).where(
+        F.col("hours") > gap_hours)
+
+
+SENSOR_OUTAGES_SQL = r"""
+WITH t AS (
+  SELECT DISTINCT sensorname, try_strptime(srv_ts || '00', '%Y-%m-%d %H:%M:%S.%g%z') AS ts FROM air_readings
+  WHERE regexp_full_match(srv_ts, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}[+-]\d{2}')),
+s AS (
+  SELECT sensorname, ts, lead(ts) OVER (PARTITION BY sensorname ORDER BY ts) AS back, max(ts) OVER () AS newest
+  FROM t WHERE ts IS NOT NULL)
+SELECT sensorname, CAST(timezone('UTC', ts) AS TIMESTAMP) AS last_seen,
+       CAST(timezone('UTC', back) AS TIMESTAMP) AS back_at,
+       (epoch_us(coalesce(back, newest)) - epoch_us(ts)) / 3.6e9 AS hours
+FROM s WHERE epoch_us(coalesce(back, newest)) - epoch_us(ts) > 6 * 3600000000
+"""
+
+
 # --- reference SQL --------------------------------------------------------------
 
 _TYPED_SQL = r"""
@@ -317,3 +349,8 @@ def run_nearest_sensor_per_postcode(spark, tables):
     from .register import postcode_centroids, postcode_points
     points = postcode_points(read_table(spark, tables, "units"), read_table(spark, tables, "addresses"))
     return nearest_sensor_per_postcode(postcode_centroids(points), _raw(spark, tables))
+
+
+def run_sensor_outages(spark, tables):
+    """Periods in which a sensor was silent."""
+    return sensor_outages(_raw(spark, tables))

@@ -102,3 +102,8 @@ def run_register_import(spark, tables):
 def run_geojson_export(spark, tables):
     """GeoJSON export of the buildings layer."""
     return geojson_export(spark, tables)
+
+
+def run_all_layers_import(spark, tables):
+    """The import of every layer."""
+    return all_layers_import(spark, tables)
