@@ -2,27 +2,28 @@
 
 Points become unit vectors; the chord between two vectors grows with their
 great-circle distance, so the nearest by chord is the nearest on the sphere.
-At grid level ``c`` every target is keyed by its cubic cell and every
-candidate by the 27 cells around its own; a query whose best candidate lies
-within chord ``c`` is settled, since anything outside those cells is farther.
-Unsettled queries move to the next, coarser level.  The last level's cells
-hold the whole sphere, so every query is settled.  Inputs and each level's
-results are written once below the shared folder (``spark.checkpoint.dir``);
-the loop ends as soon as no query is left open.
+
+Candidates fill cubic cells, each split into 64 smaller ones, and every
+occupied cell knows its tight box and one of its candidates.  Queries walk
+from coarse to fine: the nearest known candidate bounds a query's distance,
+and only cells whose box lies within that bound are followed.  So a query
+keeps a few cells at each level, near its candidates or far from all of them.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import Scratch
 
 EARTH_RADIUS_M = 6371008.8
-# Cell edges in chord units (radius 1): about 1.3 km, 6 km, 32 km, 160 km, 800 km, all.
-LEVELS = [2e-4, 1e-3, 5e-3, 2.5e-2, 0.125, 2.01]
+#: Levels of cells below the one that holds the sphere; an edge is a quarter of the last, about 1.6 km in the end.
+LEVELS = 7
+#: Levels whose cells are broadcast: so large that under 100 thousand of them touch the sphere.
+BROADCAST_LEVELS = 4
+#: Chords are compared with this slack (6 mm), which is far above their rounding errors.
+SLACK = 1e-9
 
 
 def _unit(df: DataFrame, lon: str, lat: str, prefix: str) -> DataFrame:
@@ -39,68 +40,51 @@ def haversine_m(lon1, lat1, lon2, lat2, radius: float = EARTH_RADIUS_M):
     return F.lit(2 * radius) * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
 
 
-def _cell(prefix: str, size: float):
-    return F.struct(*[F.floor(F.col(f"{prefix}{a}") / F.lit(size)).cast("long").alias(a)
-                      for a in "xyz"])
+def _cells(level: int) -> list:
+    """The cell of ``level`` that holds a point, from its place in the finest grid."""
+    return [F.shiftright(f"__f{a}", 2 * (LEVELS - level)).alias(f"__{a}") for a in "xyz"]
 
 
 def nearest(queries: DataFrame, qkey: str, candidates: DataFrame, ckey: str,
-            lon: str = "lon", lat: str = "lat", levels=LEVELS) -> DataFrame:
+            lon: str = "lon", lat: str = "lat") -> DataFrame:
     """For each query row, the candidate at the smallest great-circle distance.
 
     Ties go to the smallest candidate key.  Returns ``qkey, ckey,
     distance_m``.  Both inputs carry ``lon`` and ``lat`` in degrees; rows
     with NULL coordinates are ignored.
     """
-    q = _unit(queries.where(F.col(lon).isNotNull() & F.col(lat).isNotNull())
-              .select(qkey, F.col(lon).alias("__qlon"), F.col(lat).alias("__qlat")),
-              "__qlon", "__qlat", "__q")
-    c = _unit(candidates.where(F.col(lon).isNotNull() & F.col(lat).isNotNull())
-              .select(ckey, F.col(lon).alias("__clon"), F.col(lat).alias("__clat")),
-              "__clon", "__clat", "__c")
-    offsets = F.array(*[F.struct(F.lit(i).alias("dx"), F.lit(j).alias("dy"), F.lit(k).alias("dz"))
-                        for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)])
-    # Both inputs are computed once and kept in the shared folder; every level
-    # reads them again.
     scratch = Scratch(queries.sparkSession, "nearest")
-    q, c = scratch.table(q, "queries"), scratch.table(c, "candidates")
-    settled = []
-    remaining = q
-    for i, size in enumerate(levels):
-        cc = c.withColumn("__home", _cell("__c", size)).withColumn("__o", F.explode(offsets))
-        cc = cc.withColumn("__cell", F.struct(
-            (F.col("__home")["x"] + F.col("__o")["dx"]).alias("x"),
-            (F.col("__home")["y"] + F.col("__o")["dy"]).alias("y"),
-            (F.col("__home")["z"] + F.col("__o")["dz"]).alias("z"))).drop("__home", "__o")
-        qq = remaining.withColumn("__cell", _cell("__q", size))
-        j = qq.join(cc, "__cell")
-        chord = F.sqrt(F.pow(F.col("__qx") - F.col("__cx"), 2) + F.pow(F.col("__qy") - F.col("__cy"), 2)
-                       + F.pow(F.col("__qz") - F.col("__cz"), 2))
-        j = j.withColumns({"__d": haversine_m(F.col("__qlon"), F.col("__qlat"), F.col("__clon"),
-                                              F.col("__clat")), "__chord": chord})
-        best = j.groupBy(qkey).agg(F.min_by(F.struct(F.col(ckey).alias("k"), F.col("__d").alias("d"),
-                                                     F.col("__chord").alias("ch")),
-                                            F.struct("__d", ckey)).alias("__b"))
-        last = i == len(levels) - 1
-        done = best if last else best.where(F.col("__b")["ch"] <= F.lit(size))
-        done = done.select(qkey, F.col("__b")["k"].alias(ckey), F.col("__b")["d"].alias("distance_m"))
-        if last:
-            settled.append(done)
-            break
-        done = scratch.table(done, f"settled{i}")
-        settled.append(done)
-        remaining = scratch.table(remaining.join(done.select(qkey), qkey, "left_anti"), f"open{i}")
-        if remaining.isEmpty():
-            break
-    out = settled[0]
-    for s in settled[1:]:
-        out = out.unionByName(s)
+    placed = F.col(lon).isNotNull() & F.col(lat).isNotNull()
+    # Of candidates in one spot the smallest key wins every tie.
+    spots = (candidates.where(placed).groupBy(F.col(lon).alias("__clon"), F.col(lat).alias("__clat"))
+             .agg(F.min(ckey).alias(ckey)))
+    spots = _unit(spots, "__clon", "__clat", "__c").withColumns(
+        {f"__f{a}": F.floor((F.col(f"__c{a}") + 2) * 4 ** (LEVELS - 1)).cast("long") for a in "xyz"})
+    spots = scratch.table(spots, "spots")
+
+    found = _unit(queries.where(placed).select(qkey, F.col(lon).alias("__qlon"), F.col(lat).alias("__qlat")),
+                  "__qlon", "__qlat", "__q")
+    kept = found.columns
+    found = found.withColumns({f"__{a}": F.lit(0).cast("long") for a in "xyz"})
+    for level in range(1, LEVELS + 1):
+        cells = spots.groupBy(*_cells(level)).agg(
+            *[f(f"__c{a}").alias(f"__{n}{a}") for n, f in (("low", F.min), ("high", F.max)) for a in "xyz"],
+            F.min(F.struct("__cx", "__cy", "__cz")).alias("__one"))
+        cells = cells.select("*", *[F.shiftright(f"__{a}", 2).alias(f"__up{a}") for a in "xyz"])
+        cells = cells.withColumnsRenamed({f"__{a}": f"__in{a}" for a in "xyz"})
+        inside = [F.col(f"__{a}") == F.col(f"__up{a}") for a in "xyz"]
+        near = found.join(F.broadcast(cells) if level <= BROADCAST_LEVELS else cells, inside)
+        box = sum(F.pow(F.greatest(F.col(f"__low{a}") - F.col(f"__q{a}"), F.col(f"__q{a}") - F.col(f"__high{a}"),
+                                   F.lit(0.0)), 2) for a in "xyz")
+        one = sum(F.pow(F.col("__one")[f"__c{a}"] - F.col(f"__q{a}"), 2) for a in "xyz")
+        bound = F.min(F.sqrt(one)).over(Window.partitionBy(qkey))
+        found = (near.withColumns({"__box": F.sqrt(box), "__bound": bound}).where(F.col("__box") <= F.col("__bound") + SLACK)
+                 .select(*kept, *[F.col(f"__in{a}").alias(f"__{a}") for a in "xyz"]))
+    met = found.join(spots, [F.col(f"__{a}") == F.col(f"__f{a}") for a in "xyz"])
+    met = met.withColumn("__d", haversine_m(F.col("__qlon"), F.col("__qlat"), F.col("__clon"), F.col("__clat")))
+    best = met.groupBy(qkey).agg(F.min(F.struct("__d", ckey)).alias("__b"))
+    result = best.select(qkey, F.col("__b")[ckey].alias(ckey), F.col("__b")["__d"].alias("distance_m"))
     path = f"{scratch.root}-result"
-    out.write.mode("overwrite").parquet(path)
+    result.write.mode("overwrite").parquet(path)
     scratch.close()
     return queries.sparkSession.read.parquet(path)
-
-
-def max_chord(level: float) -> float:
-    """The great-circle distance in metres that a chord of ``level`` spans."""
-    return 2 * EARTH_RADIUS_M * math.asin(min(level / 2, 1.0))

@@ -7,15 +7,13 @@ group with a third of all rows is still spread over many tasks.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import keys as K
 from ..functions.text import fold_name
 from ..operators.aggregates import exact_median
-from ..session import read_table
+from ..session import Scratch, read_table
 from .register import rd_lon_lat
 
 
@@ -499,20 +497,22 @@ def building_blocks(buildings: DataFrame, cell_size: float = BLOCK_CELL_M) -> Da
     """
     from ..functions import geometry as G
     from ..operators.graph import component_sizes, connected_components
-    from ..operators.spatial import intersecting_pairs, spread
-    from ..session import job_dir
-    from ..sinks.layers import materialize
-    b = spread(buildings.select("identificatie", "geovlak"))
-    b = G.with_wkt_geometry(b, "geovlak", "__g", 28992)
-    b = b.where(F.col("__g").isNotNull() & (F.col("__g")["type"].isin("Polygon", "MultiPolygon")))
-    # Footprints are parsed once into a table in the shared folder: the
-    # self-join and the vertex list read them again.
-    b = b.withColumn("__g", G.force_2d(F.col("__g"))).select("identificatie", "__g")
-    b = materialize(b, job_dir(buildings.sparkSession, "building_blocks", str(uuid.uuid4())) +
-                    "/footprints", ["identificatie"])
-    pairs = intersecting_pairs(b, "identificatie", "__g", cell_size)
-    labels = connected_components(b.select(F.col("identificatie").alias("id")),
-                                  pairs.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    from ..operators.spatial import intersecting_pairs
+    b = buildings.select("identificatie", "geovlak").where(F.col("geovlak").isNotNull())
+    # Buildings with the same footprint are one block already; one of them stands for all of them.
+    first = b.groupBy("geovlak").agg(F.min("identificatie").alias("first"))
+    first = G.with_wkt_geometry(first, "geovlak", "__g", 28992)
+    first = first.where(F.col("__g").isNotNull() & (F.col("__g")["type"].isin("Polygon", "MultiPolygon")))
+    # Footprints are parsed once into a table in the shared folder, which the joins read again.
+    scratch = Scratch(buildings.sparkSession, "building-blocks")
+    first = scratch.table(first.withColumn("__g", G.force_2d(F.col("__g"))), "footprints")
+    members = scratch.table(b.join(first.select("geovlak", "first"), "geovlak").select("identificatie", "first"), "members")
+    pairs = intersecting_pairs(first, "first", "__g", cell_size)
+    labels = connected_components(
+        members.select(F.col("identificatie").alias("id")),
+        pairs.select(F.col("a").alias("src"), F.col("b").alias("dst"))
+        .unionByName(members.select(F.col("identificatie").alias("src"), F.col("first").alias("dst"))))
+    scratch.close()
     return component_sizes(labels).select(F.col("id").alias("identificatie"),
                                           F.col("component").alias("block"), "size")
 

@@ -133,7 +133,6 @@ def decode_dbf(data: bytes, encoding: str = "latin-1") -> list[dict[str, str | N
 def _decode_archives(batches: Iterator[pd.DataFrame], geometry: bool, encoding: str
                      ) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        rows = []
         for path, content in zip(batch["path"], batch["content"]):
             with zipfile.ZipFile(io.BytesIO(content)) as z:
                 names = z.namelist()
@@ -142,10 +141,9 @@ def _decode_archives(batches: Iterator[pd.DataFrame], geometry: bool, encoding:
                     attrs = decode_dbf(z.read(dbf), encoding)
                     shp = next((n for n in names if n.lower() == (stem + ".shp").lower()), None)
                     wkts = decode_shp(z.read(shp)) if geometry and shp else [None] * len(attrs)
-                    for i, (a, w) in enumerate(zip(attrs, wkts)):
-                        if a is not None:
-                            rows.append((path, stem.rsplit("/", 1)[-1], i, a, w))
-        yield pd.DataFrame(rows, columns=[f.name for f in RECORD_SCHEMA.fields])
+                    rows = [(path, stem.rsplit("/", 1)[-1], i, a, w)
+                            for i, (a, w) in enumerate(zip(attrs, wkts)) if a is not None]
+                    yield pd.DataFrame(rows, columns=[f.name for f in RECORD_SCHEMA.fields])
 
 
 def read_shapefile(spark: SparkSession, path: str, srid: int, encoding: str = "latin-1",

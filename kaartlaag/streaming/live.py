@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.ranking import previous_in_order
@@ -169,19 +169,18 @@ def alert_stream(stream: DataFrame, store: str, out: str, checkpoint: str, thres
         last = _read_days(spark, readings, touched).groupBy(key, "day").agg(
             F.max_by(F.struct("srv_ts", "id", "pm10"), F.struct(*order)).alias("last"))
         _overwrite_days(last, per_day, "day")
-        days = spark.read.parquet(per_day)
-        pairs = new.select(key, "day").distinct()
-        later = pairs.alias("p").join(days.alias("d"), F.col(f"p.{key}").eqNullSafe(F.col(f"d.{key}"))
-                                      & (F.col("d.day") > F.col("p.day")))
-        nxt = later.groupBy(F.col(f"p.{key}"), F.col("p.day")).agg(F.min("d.day").alias("next_day"))
+        # Each sensor's stored days in a row: what follows a day, and the last reading before it.
+        row = Window.partitionBy(key).orderBy("day")
+        days = spark.read.parquet(per_day).select(
+            key, "day", F.lead("day").over(row).alias("next_day"),
+            F.lag(F.struct(F.col("last")["pm10"].alias("pm10"))).over(row).alias("__prev"))
+        pairs = new.select(F.col(key).alias("__key"), F.col("day").alias("__day")).distinct()
+        nxt = days.join(pairs, F.col(key).eqNullSafe(F.col("__key")) & (F.col("day") == F.col("__day")), "left_semi").where(
+            F.col("next_day").isNotNull())
         # Touched days plus each touched sensor's next stored day: partition values again.
         affected = sorted(set(touched) | {r.next_day for r in nxt.select("next_day").distinct().collect()})
         r = _read_days(spark, readings, affected).drop("epoch").dropDuplicates(["id"])
-        blocks = r.select(key, "day").distinct()
-        before = blocks.alias("b").join(days.alias("d"), F.col(f"b.{key}").eqNullSafe(F.col(f"d.{key}"))
-                                        & (F.col("d.day") < F.col("b.day")))
-        tails = before.groupBy(F.col(f"b.{key}").alias(key), F.col("b.day").alias("day")).agg(
-            F.max_by(F.struct(F.col("d.last")["pm10"].alias("pm10")), F.col("d.day")).alias("__prev"))
+        tails = days.where(F.col("day").isin(affected) & F.col("__prev").isNotNull())
         alerts = _alerts_over(r, threshold, tails).select(*ALERT_COLUMNS, "day")
         markers = spark.createDataFrame([(d,) for d in affected], "day date").select(
             *[F.lit(None).cast(alerts.schema[c].dataType).alias(c) for c in ALERT_COLUMNS], "day")

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import math
 import os
+import random
 from collections import defaultdict
 
 import duckdb
-import pytest
 from pyspark.sql import functions as F
 
 from kaartlaag.functions import geometry as G
@@ -92,10 +92,42 @@ def test_nearest_sensor_query_covers_every_centroid(spark, small):
     assert cents.count() > 0
 
 
-@pytest.mark.parametrize("crowded", [0, 3])
-def test_split_cells_find_the_same_pairs(spark, small, crowded):
-    b = G.with_wkt_geometry(spark.read.parquet(f"{small}/buildings.parquet"), "geovlak", "g", 28992)
-    b = b.where(F.col("g").isNotNull()).select("identificatie", "g")
-    plain = {tuple(r) for r in intersecting_pairs(b, "identificatie", "g", 200.0).collect()}
-    split = {tuple(r) for r in intersecting_pairs(b, "identificatie", "g", 200.0, crowded).collect()}
-    assert plain and split == plain
+def test_pairs_of_small_and_large_shapes_match_all_pairs(spark):
+    rng = random.Random(3)
+    boxes = []
+    for i in range(150):
+        x, y, d = rng.uniform(0, 900), rng.uniform(0, 900), rng.choice([2, 15, 60, 400, 2500])
+        boxes.append((f"b{i:03d}", x, y, x + d, y + d / 2, i % 3))
+    rows = [(i, f"POLYGON (({a} {b}, {c} {b}, {c} {d}, {a} {d}, {a} {b}))", k) for i, a, b, c, d, k in boxes]
+    shapes = G.with_wkt_geometry(spark.createDataFrame(rows, "id string, wkt string, owner int"), "wkt", "g", 28992)
+    every = {(p[0], q[0], p[5] != q[5]) for p in boxes for q in boxes
+             if p[0] < q[0] and p[1] <= q[3] and q[1] <= p[3] and p[2] <= q[4] and q[2] <= p[4]}
+    got = [tuple(r) for r in intersecting_pairs(shapes, "id", "g", 100.0).collect()]
+    assert sorted(got) == sorted((a, b) for a, b, _ in every)
+    other = [tuple(r) for r in intersecting_pairs(shapes, "id", "g", 100.0, apart="owner").collect()]
+    assert sorted(other) == sorted((a, b) for a, b, differ in every if differ)
+
+
+def test_thousands_of_equal_footprints_are_one_block(spark):
+    rows = [(f"{i:05d}", "POLYGON ((0 0, 9 0, 9 9, 0 9, 0 0))") for i in range(5000)]
+    rows += [("a", "POLYGON ((9 9, 12 9, 12 12, 9 12, 9 9))"), ("b", "POLYGON ((50 50, 52 50, 52 52, 50 52, 50 50))"), ("c", None)]
+    got = RR.building_blocks(spark.createDataFrame(rows, "identificatie string, geovlak string"))
+    assert {tuple(r) for r in got.groupBy("block", "size").count().collect()} == {("00000", 5001, 5001), ("b", 1, 1)}
+
+
+def test_nearest_when_all_candidates_are_far_away(spark):
+    q = [(i, -70.0 + i % 10, -40.0 + i // 10) for i in range(100)]
+    c = [(i, 100.0 + i % 50 / 50, 50.0 + i // 50 / 50) for i in range(2000)]
+    got = nearest(spark.createDataFrame(q, "k int, lon double, lat double"), "k",
+                  spark.createDataFrame(c, "name int, lon double, lat double"), "name").collect()
+
+    def unit(lon, lat):
+        lon, lat = math.radians(lon), math.radians(lat)
+        return math.cos(lat) * math.cos(lon), math.cos(lat) * math.sin(lon), math.sin(lat)
+
+    spots = {name: unit(lon, lat) for name, lon, lat in c}
+    for k, lon, lat in q:
+        best = min(math.dist(unit(lon, lat), s) for s in spots.values())
+        name = next(r.name for r in got if r.k == k)
+        assert math.dist(unit(lon, lat), spots[name]) <= best + 1e-12
+    assert len(got) == len(q)
