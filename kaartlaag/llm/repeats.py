@@ -12,6 +12,11 @@ up.
 3. Each document loses the words that its repeats cover.
 
 Hashes travel as packed arrays, one row for each slice of text and partition.
+
+A passage may stand in a third of all documents.  So each slice of text first
+settles what it can by itself: where it holds an earlier copy already, the
+later ones go straight to their documents, and only the first goes on to meet
+the copies in other slices.
 """
 
 from __future__ import annotations
@@ -70,6 +75,21 @@ def _gather(table: pa.Table, kind: type) -> tuple[np.ndarray, np.ndarray, np.nda
     return tuple(np.concatenate(x) for x in zip(*rows)) if rows else (np.zeros(0, kind), np.zeros(0, np.int64), np.zeros(0, np.int32))
 
 
+def _settled(ids: np.ndarray, places: np.ndarray, homes: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Places that need no meeting, in partitions below 0, which stand for homes."""
+    return _deal(-1 - homes, np.zeros(len(ids), np.uint8), ids, places)
+
+
+def _split_settled(run):
+    """Pass settled places on to their home, and only others to ``run``."""
+    def either(table: pa.Table) -> pa.Table:
+        part = table["part"].to_numpy()
+        if len(part) and part[0] < 0:
+            return table.set_column(0, "part", pa.array(-1 - part))
+        return run(table)
+    return either
+
+
 def _rolling(words: Words, hashes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Document row, place and hash of every window of ``length`` words inside one document."""
     n = np.maximum(np.diff(words.first) - length + 1, 0)
@@ -131,25 +151,37 @@ def remove_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", te
     def home(ids: np.ndarray) -> np.ndarray:
         return np.where(ids == NO_ID, 0, ids % parts)
 
+    def repeated(keys: np.ndarray, ids: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which entries are anchors, and which others may need to become one: the first block and the last window of a key."""
+        order = np.argsort(keys, kind="stable")
+        own = keys[order]
+        alike = np.concatenate([np.zeros(min(1, len(own)), bool), own[1:] == own[:-1]])
+        alike[:-1] |= alike[1:]
+        some = order[alike]
+        keys, own, indexed = keys[some], ids[some], places[some] % block == 0
+        first, last = _earliest(keys, own, indexed), -_earliest(keys, -own, np.ones(len(own), bool))
+        found, needed = np.zeros((2, len(ids)), bool)
+        found[some] = (first < own) | (indexed & (last > own))
+        needed[some] = (indexed & (first == own)) | (last == own)
+        return found, needed
+
     def anchors(batches):
         for batch in batches:
             for a, b in slices(np.diff(text_bytes(batch["text"])[1]) + 1, SLICE_BYTES):
                 words = split_words(*text_bytes(batch["text"].slice(a, b - a)))
                 row, place, hashes = _rolling(words, word_hashes(words), block)
+                ids = _ids(batch["doc_id"])[a:b][row]
+                found, needed = repeated(hashes, ids, place)
+                done = found & ~needed
+                yield from _settled(ids[done], place[done], home(ids[done]))
+                hashes, ids, place = hashes[~done], ids[~done], place[~done]
                 part = ((hashes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-                yield from _deal(part.astype(np.int64), hashes.astype(np.uint32), _ids(batch["doc_id"])[a:b][row], place)
+                yield from _deal(part.astype(np.int64), hashes.astype(np.uint32), ids, place)
 
     def meet(table: pa.Table) -> pa.Table:
         keys, ids, places = _gather(table, np.uint32)
         # Half of the hash is enough to find anchors among the entries of one partition; what meets by chance isn't extended.
-        order = np.argsort(keys, kind="stable")
-        own = keys[order]
-        alike = np.concatenate([[False], own[1:] == own[:-1]])
-        alike[:-1] |= alike[1:]
-        some = order[alike]
-        keys, ids, places = keys[some], ids[some], places[some]
-        indexed = places % block == 0
-        found = (_earliest(keys, ids, indexed) < ids) | (indexed & (-_earliest(keys, -ids, np.ones(len(ids), bool)) > ids))
+        found, _ = repeated(keys, ids, places)
         return pa.Table.from_batches(
             _deal(home(ids[found]), np.zeros(found.sum(), np.uint8), ids[found], places[found]), schema=ENTRY_SCHEMA)
 
@@ -165,8 +197,12 @@ def remove_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", te
             row, place, hashes = _rolling(words, word_hashes(words), window)
             # A window holds an anchor if it begins at most ``window - block`` words ahead of one.
             near = _cover(words.first, ids[a:b], known, window - block, 1)[words.first[row] + place]
-            part = ((hashes[near] >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-            found += _deal(part.astype(np.int64), hashes[near], ids[a:b][row[near]], place[near])
+            hashes, own, place = hashes[near], ids[a:b][row[near]], place[near]
+            done = _earliest(hashes, own, np.ones(len(own), bool)) < own
+            found += _settled(own[done], place[done], home(own[done]))
+            hashes, own, place = hashes[~done], own[~done], place[~done]
+            part = ((hashes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+            found += _deal(part.astype(np.int64), hashes, own, place)
         return pa.Table.from_batches(found, schema=ENTRY_SCHEMA)
 
     def settle(table: pa.Table) -> pa.Table:
@@ -208,9 +244,9 @@ def remove_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", te
     def at_home(df: DataFrame, col: str) -> DataFrame:
         return df.withColumn("_home", F.coalesce(F.pmod(F.col(col).cast("long"), F.lit(parts)), F.lit(0)).cast("long"))
 
-    marks = scratch.table(texts.mapInArrow(anchors, ENTRIES).groupBy("part").applyInArrow(meet, ENTRIES), "anchors")
+    marks = scratch.table(texts.mapInArrow(anchors, ENTRIES).groupBy("part").applyInArrow(_split_settled(meet), ENTRIES), "anchors")
     full = at_home(texts, "doc_id").groupBy("_home").cogroup(marks.groupBy("part")).applyInArrow(extend, ENTRIES)
-    repeats = scratch.table(full.groupBy("part").applyInArrow(settle, ENTRIES), "repeats")
+    repeats = scratch.table(full.groupBy("part").applyInArrow(_split_settled(settle), ENTRIES), "repeats")
     return (at_home(kept, id_col).groupBy("_home").cogroup(repeats.groupBy("part"))
             .applyInArrow(cut, extended(kept, n_words=LONG, n_removed=LONG)))
 
