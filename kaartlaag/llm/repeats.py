@@ -81,11 +81,12 @@ def _settled(ids: np.ndarray, places: np.ndarray, homes: np.ndarray) -> Iterator
 
 
 def _split_settled(run):
-    """Pass settled places on to their home, and only others to ``run``."""
+    """Put the settled places of a home into one row, and pass only others to ``run``."""
     def either(table: pa.Table) -> pa.Table:
         part = table["part"].to_numpy()
         if len(part) and part[0] < 0:
-            return table.set_column(0, "part", pa.array(-1 - part))
+            _, ids, places = _gather(table, np.uint8)
+            return pa.Table.from_batches(_deal(np.full(len(ids), -1 - part[0]), np.zeros(len(ids), np.uint8), ids, places))
         return run(table)
     return either
 
@@ -153,7 +154,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", te
 
     def repeated(keys: np.ndarray, ids: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which entries are anchors, and which others may need to become one: the first block and the last window of a key."""
-        order = np.argsort(keys, kind="stable")
+        order = np.argsort(keys)
         own = keys[order]
         alike = np.concatenate([np.zeros(min(1, len(own)), bool), own[1:] == own[:-1]])
         alike[:-1] |= alike[1:]
