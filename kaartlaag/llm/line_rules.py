@@ -77,12 +77,11 @@ def common_lines(docs: DataFrame, host_col: str, text_col: str, least_documents:
         lambda x, i: F.struct(
             F.xxhash64(F.lower(F.translate(x, "0123456789" + SPACES, "0" * 10))).alias("line"), i.alias("at"),
             F.size(_words(x)).alias("words")))
-    lines = docs.select(F.col(host_col).alias("_host"), "_id", F.filter(hashed, lambda x: x["words"] > 0).alias("_lines"))
-    # Copies share their smallest hash, unless just that line differs, and so count about once.
-    exploded = lines.select("_host", F.array_min(F.transform("_lines", lambda x: x["line"])).alias("document"),
-                            F.explode(F.transform("_lines", lambda x: x["line"])).alias("line"))
+    lines = docs.select(F.col(host_col).alias("_host"), "_id", F.xxhash64(F.col(text_col).cast("string")).alias("_document"),
+                        F.filter(hashed, lambda x: x["words"] > 0).alias("_lines"))
+    exploded = lines.select("_host", "_document", F.explode(F.transform("_lines", lambda x: x["line"])).alias("line"))
     documents = docs.groupBy(F.col(host_col).alias("_of")).agg(F.count(F.lit(1)).alias("documents"))
-    counts = (exploded.groupBy("_host", "line").agg(F.count_distinct("document").alias("n"))
+    counts = (exploded.groupBy("_host", "line").agg(F.count_distinct("_document").alias("n"))
               .where(F.col("n") > least_documents))
     common = (counts.join(documents, F.col("_host").eqNullSafe(F.col("_of")))
               .where(F.col("n") > share * F.col("documents")).select(F.col("_host").alias("_of"), F.col("line").alias("_line")))
@@ -95,9 +94,9 @@ def apply_line_rules(docs: DataFrame, least_documents: int = 10, share: float =
 
     Lines are compared in lower case, without white space and with every digit
     as 0.  A line goes if, of the documents of its host, more than
-    ``least_documents`` and more than ``share`` of all hold it; copies of one
-    document count about once, so a text doesn't become boilerplate by being
-    copied.  Adds the counts of ``MEASURES`` and
+    ``least_documents`` and more than ``share`` of all hold it; documents with
+    the same text count once, so a text doesn't become boilerplate by being
+    copied, and different texts count one each.  Adds the counts of ``MEASURES`` and
 
     - ``base_failed``: fewer than ``least_words`` words, or over a fifth of them in repeated windows;
     - ``words_left``: words outside the lines taken out;

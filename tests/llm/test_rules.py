@@ -39,6 +39,14 @@ def test_lines_that_a_source_repeats_go_and_copies_do_not_count(spark):
     assert not any(got[200 + i].kept for i in range(20))
 
 
+def test_each_text_of_a_group_of_near_copies_counts(spark):
+    letters = "abcdefghijklmnopqrst"
+    own = {i: " ".join(f"{c}{x}" for x in letters) for i, c in enumerate(letters)}
+    shared = "\n".join(f"all of them say {c}" for c in letters)
+    got = {r.doc_id: r for r in apply_line_rules(documents(spark, [(i, f"{shared}\n{x}", "s") for i, x in own.items()])).collect()}
+    assert {i: r.cleaned for i, r in got.items()} == own
+
+
 def test_automaton_agrees_with_fnmatch():
     rng = np.random.default_rng(4)
     patterns = ["".join(rng.choice(list("ab*?."), rng.integers(0, 12))) for _ in range(60)]
