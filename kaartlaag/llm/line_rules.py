@@ -85,7 +85,7 @@ def common_lines(docs: DataFrame, host_col: str, text_col: str, least_documents:
               .where(F.col("n") > least_documents))
     common = (counts.join(documents, F.col("_host").eqNullSafe(F.col("_of")))
               .where(F.col("n") > share * F.col("documents")).select(F.col("_host").alias("_of"), F.col("line").alias("_line")))
-    return lines.select("_host", "_id", F.inline("_lines")), common
+    return lines.select("_host", "_id", "_document", F.inline("_lines")), common
 
 
 def apply_line_rules(docs: DataFrame, least_documents: int = 10, share: float = 0.01, least_words: int = 10,
@@ -103,14 +103,18 @@ def apply_line_rules(docs: DataFrame, least_documents: int = 10, share: float =
     - ``kept``: not ``base_failed``, and at least ``least_words`` words left;
     - ``cleaned``: the text without those lines (null for a null text).
 
-    A null host is a host of its own.  Rows that repeat an id keep a row each.
+    A null host is a host of its own.  Rows that repeat an id, or have
+    none, keep a row each and lose only lines of their own text.
     Existing columns of these names are replaced.
     """
-    measured = measure(docs.drop("base_failed", "words_left", "kept", "cleaned"), text_col)
+    # Ids can be null or repeated; the hash keeps different texts apart, and as a column it spares the join the texts.
+    hashed = docs.withColumn("_text", F.xxhash64(F.col(text_col).cast("string")))
+    measured = measure(hashed.drop("base_failed", "words_left", "kept", "cleaned"), text_col)
     lines, common = common_lines(docs.withColumn("_id", F.col(id_col)), host_col, text_col, least_documents, share)
     gone = (lines.join(common, F.col("_host").eqNullSafe(F.col("_of")) & (F.col("line") == F.col("_line")), "left_semi")
-            .groupBy("_host", "_id").agg(F.collect_set(F.struct("at", "words")).alias("_gone")))
-    joined = measured.join(gone, F.col(id_col).eqNullSafe(F.col("_id")) & F.col(host_col).eqNullSafe(F.col("_host")), "left")
+            .groupBy("_host", "_id", "_document").agg(F.collect_set(F.struct("at", "words")).alias("_gone")))
+    joined = measured.join(gone, F.col(id_col).eqNullSafe(F.col("_id")) & F.col(host_col).eqNullSafe(F.col("_host"))
+                           & (F.col("_text") == F.col("_document")), "left")
     places = F.coalesce(F.transform("_gone", lambda x: x["at"]), F.array().cast("array<int>"))
     lost = F.coalesce(F.aggregate("_gone", F.lit(0).cast("long"), lambda a, x: a + x["words"]), F.lit(0).cast("long"))
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
@@ -118,4 +122,4 @@ def apply_line_rules(docs: DataFrame, least_documents: int = 10, share: float =
         F.array_join(F.filter(F.split(text_col, "\n"), lambda x, i: ~F.array_contains(places, i)), "\n"))
     return (joined.withColumn("base_failed", failed).withColumn("words_left", F.col("n_words") - lost)
             .withColumn("kept", ~F.col("base_failed") & (F.col("words_left") >= least_words))
-            .withColumn("cleaned", cleaned).drop("_gone", "_id", "_host"))
+            .withColumn("cleaned", cleaned).drop("_gone", "_id", "_host", "_document", "_text"))

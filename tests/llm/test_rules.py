@@ -47,6 +47,16 @@ def test_each_text_of_a_group_of_near_copies_counts(spark):
     assert {i: r.cleaned for i, r in got.items()} == own
 
 
+@pytest.mark.parametrize("same", [None, 7])
+def test_texts_under_one_id_lose_only_their_own_lines(spark, same):
+    letters = "abcdefghijklmnopqrst"
+    own = [" ".join(f"{c}{x}" for x in letters) for c in letters]
+    rows = [(same, f"read more\n{x}" if i < 15 else f"{x}\nthe end {x[0]}", "s") for i, x in enumerate(own)]
+    got = apply_line_rules(documents(spark, [*rows, rows[0]])).collect()
+    assert all(r.kept for r in got)
+    assert sorted(r.cleaned for r in got) == sorted([own[0], *own[:15], *(r[1] for r in rows[15:])])
+
+
 def test_automaton_agrees_with_fnmatch():
     rng = np.random.default_rng(4)
     patterns = ["".join(rng.choice(list("ab*?."), rng.integers(0, 12))) for _ in range(60)]
