@@ -28,8 +28,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
-    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("_kept"))
+    """Keep the first document of each group of near copies: texts that have four fifths of their shingles in common."""
+    kept = near_duplicates(docs, percent=80).where("kept").select(F.col("doc_id").alias("_kept"))
     return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
 
 

@@ -28,9 +28,10 @@ from .words import LOWER, hash_runs, mix, slices, split_words, text_bytes, word_
 SHINGLE = 5
 BUCKET_BITS, MANTISSA_BITS = 7, 10
 BUCKETS = 1 << BUCKET_BITS
-#: Registers in a band.  Two sets of similarity 0.85 share one of 32 bands with a probability of 1 - 6e-11.
+#: Registers in a band.  Two sets share none of 32 bands with a probability of 6e-11 at a similarity of 0.85, and 5e-8 at 0.8.
 BAND = 4
-#: Common bands that make neighbours; at a similarity of 0.85, 17 are expected and fewer than 3 have a probability of 3e-8.
+#: Common bands that make neighbours.  Fewer than 3 have a probability of 3e-8 at a similarity of 0.85, where 17 are
+#: expected, and 1.2e-5 at 0.8, where 13 are.
 COMMON_BANDS = 3
 #: How many standard deviations an estimate may fall short before a pair is left out.
 SLACK = 5.0
