@@ -40,10 +40,11 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def fill_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Tokenize the documents and place them in training sequences, token ids included."""
-    pieces = Scratch(spark, "sequences").table(
-        token_pieces(docs, definition("word_bpe_49k.json"), SEQUENCE_END, SEQUENCE), "pieces")
-    places = pack(pieces.select("doc_id", "piece", "length"), SEQUENCE).drop("length")
-    return pieces.join(places, ["doc_id", "piece"])
+    pieces = token_pieces(docs, definition("word_bpe_49k.json"), SEQUENCE_END, SEQUENCE)
+    # Ids can be null or repeated, so each piece gets a key of its own, which is settled once the table is written.
+    pieces = Scratch(spark, "sequences").table(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces")
+    places = pack(pieces.select("_row", "length"), SEQUENCE).drop("length")
+    return pieces.join(places, "_row").drop("_row")
 
 
 STAGES = [("quality rules", keep_good), ("near duplicates", keep_one_of_copies),

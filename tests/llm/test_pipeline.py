@@ -1,4 +1,6 @@
-from corpus_pipeline import keep_one_of_copies
+from collections import Counter
+
+from corpus_pipeline import fill_sequences, keep_one_of_copies
 
 from .texts import documents
 
@@ -9,3 +11,11 @@ def test_near_copies_with_four_fifths_in_common_go(spark):
     far = [*words[:20], "changed", *words[21:40], "too", *words[41:]]  # 46 of 66
     rows = [(i, " ".join(x), "s") for i, x in enumerate([words, near, far])]
     assert {r.doc_id for r in keep_one_of_copies(spark, documents(spark, rows), "").collect()} == {0, 2}
+
+
+def test_documents_with_null_or_repeated_ids_are_packed_once(spark):
+    rows = [(None, "one", "s"), (None, "one two", "s"), (1, "a b c", "s"), (1, "a b c", "s"), (1, "d", "s"), (2, "e f", "s")]
+    got = fill_sequences(spark, documents(spark, rows), "").collect()
+    assert Counter(r.doc_id for r in got) == Counter(r[0] for r in rows)
+    assert len({(r.sequence_id, r.offset) for r in got}) == len(rows)
+    assert all(len(r.ids) == 4 * r.length for r in got)
