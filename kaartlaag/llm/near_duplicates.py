@@ -33,8 +33,9 @@ BAND = 4
 #: Common bands that make neighbours.  Fewer than 3 have a probability of 3e-8 at a similarity of 0.85, where 17 are
 #: expected, and 1.2e-5 at 0.8, where 13 are.
 COMMON_BANDS = 3
-#: How many standard deviations an estimate may fall short before a pair is left out.
-SLACK = 5.0
+#: How many standard deviations an estimate may fall short before a pair is left out.  With 128 independent registers
+#: that loses a pair with a probability of 4e-9 at a similarity of 0.85, and 1e-9 at 0.8: less than the bands do.
+SLACK = 6.5
 SLICE_BYTES = 4 << 20
 #: Documents of a bucket, and shingles of a group, that are compared at a time with as many others.
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 512, 1 << 17

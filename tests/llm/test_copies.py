@@ -1,8 +1,9 @@
 from itertools import combinations
 
+import numpy as np
 import pytest
 
-from kaartlaag.llm.near_duplicates import near_duplicates
+from kaartlaag.llm.near_duplicates import BUCKETS, link_sets, near_duplicates
 from kaartlaag.llm.repeats import remove_repeats
 
 from .texts import documents, made_up, words_of
@@ -47,6 +48,14 @@ def test_repeated_and_null_ids_keep_a_row_each(spark):
     assert sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in got) == [(0, 0, True), (1, 1, True), (1, 1, True)]
 
 
+def test_similar_sets_with_few_equal_registers_are_linked():
+    buckets = np.arange(BUCKETS, dtype=np.uint64) << np.uint64(57)
+    one = np.sort((buckets[:, None] + (np.arange(10, 20, dtype=np.uint64) << np.uint64(50))).ravel())
+    other = one.copy()
+    other[:420:10] -= np.uint64(5 << 50)  # the smallest hashes of 42 buckets
+    assert link_sets([one, other], 85).tolist() == [0, 0]
+
+
 def repeats(rows, window=50):
     words, first = {r[0]: words_of(r[1]) for r in rows}, {}
     for doc in sorted(words):
