@@ -55,13 +55,15 @@ def run_line_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_byte_bpe(spark: SparkSession, folder: str) -> DataFrame:
-    """Encode every text by a rank file and decode it again, with checksums of ids and bytes."""
+    """Encode every text by a rank file and decode it again, with checksums of ids, their places in the text, and bytes."""
     tokens = read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
-    encoded = encode(read_table(spark, folder, "documents").select("doc_id", "text"), tokens, places=False).drop("text")
-    return decode(encoded, tokens).select(
+    encoded = encode(read_table(spark, folder, "documents").select("doc_id", "text"), tokens)
+    # Only the checksum of the places goes through decoding.
+    places = F.sha2(F.array_join(F.col("ids_at").cast("array<string>"), " ").cast("binary"), 256)
+    return decode(encoded.select("doc_id", "ids", places.alias("ids_at_sha256")), tokens).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2("bytes", 256).alias("decoded_sha256"))
+        F.sha2("bytes", 256).alias("decoded_sha256"), "ids_at_sha256")
 
 
 def run_rotated_dialogues(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,3 +1,4 @@
+import hashlib
 import zlib
 
 import numpy as np
@@ -8,7 +9,7 @@ from tokenizers import Tokenizer, models
 from kaartlaag.llm import byte_bpe
 from kaartlaag.llm.encoding import tokenizer_file
 from kaartlaag.llm.packing import pack, sum_of_squares, token_pieces
-from kaartlaag.llm.queries import definition
+from kaartlaag.llm.queries import definition, run_byte_bpe
 from kaartlaag.llm.token_files import EliasFano, read_tokens, write_tokens
 from kaartlaag.llm.unigram import SPACE, count_tokens, rank_scores
 
@@ -63,6 +64,13 @@ def test_a_cut_character_is_replaced(spark):
     assert [r.decoded for r in byte_bpe.decode(ids, tokens).collect()] == ["é", "a�", None, ""]
 
 
+def test_byte_bpe_of_a_table_has_a_checksum_of_places(spark, scratch):
+    documents(spark).write.parquet(f"{scratch}/documents.parquet")
+    encoded = byte_bpe.encode(documents(spark), byte_bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))).collect()
+    expected = {r.doc_id: hashlib.sha256(" ".join(map(str, r.ids_at)).encode()).hexdigest() for r in encoded}
+    assert {r.doc_id: r.ids_at_sha256 for r in run_byte_bpe(spark, scratch).collect()} == expected
+
+
 def test_packing_places_every_token_once(spark):
     capacity = 256
     pieces = token_pieces(documents(spark), definition("word_bpe_49k.json"), 1, capacity)
