@@ -94,6 +94,14 @@ def _matrix(table: pa.Table) -> np.ndarray:
     return flat.reshape(table.num_rows, -1)
 
 
+def _distinct(ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One row for those that repeat both id and vector."""
+    if len(np.unique(ids)) == len(ids):
+        return ids, vectors
+    rows = np.unique(np.column_stack([ids, vectors]), axis=0)
+    return rows[:, 0], rows[:, 1:]
+
+
 def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 20, scale: int = 64,
                        id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """For every query the k vectors with the largest inner products: ``query_id, rank, vec_id, score``.
@@ -103,6 +111,10 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 20, scal
     scores go by smaller id.  A query never finds a vector with its own id.
     Vectors that are null or empty, or hold a null or non-finite component,
     take no part, and only vectors of equal length are compared.
+
+    Rows that repeat both id and vector count once, as queries and as results.
+    Different vectors under one id count one each: as queries each has its own
+    ``k`` results, ranked from 1, and as results each takes a rank.
     """
 
     def clean(df: DataFrame) -> DataFrame:
@@ -117,21 +129,21 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 20, scal
     key = ["length", "shard", "block"]
     stored = (clean(vectors).withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)))
               .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))))
-    asked = (clean(queries).withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
+    asked = (clean(queries).distinct().withColumn("query", F.xxhash64("vector")).withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
              .withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long")))))
 
     def search(own: pa.Table, queries: pa.Table) -> pa.Table:
         ids, query_ids = own["id"].to_numpy(), queries["id"].to_numpy()
-        found = [np.zeros(0, np.int64)] * 3
+        found = [np.zeros(0, np.int64)] * 4
         if len(ids) and len(query_ids):
-            a, b = _matrix(own), _matrix(queries)
+            (ids, a), b = _distinct(ids, _matrix(own)), _matrix(queries)
             most = float(np.abs(a).max()) * float(np.abs(b).max()) * a.shape[1]
             kind = np.float64 if most < 2 ** 53 else np.int64  # both exact; floats are faster
             row, vector, score = Tree(ids, a.astype(kind)).search(query_ids, b.astype(kind), k)
-            found = [query_ids[row], vector, score.astype(np.int64)]
-        return pa.table(found, names=["query_id", "vec_id", "score"])
+            found = [query_ids[row], queries["query"].to_numpy()[row], vector, score.astype(np.int64)]
+        return pa.table(found, names=["query_id", "query", "vec_id", "score"])
 
     found = (stored.groupBy(*key).cogroup(asked.groupBy(*key))
-             .applyInArrow(search, "query_id long, vec_id long, score long"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+             .applyInArrow(search, "query_id long, query long, vec_id long, score long"))
+    rank = F.row_number().over(Window.partitionBy("query_id", "query").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -117,3 +117,12 @@ def test_search_agrees_with_comparing_all(spark):
         best = [i for i in np.lexsort((ids, -scores)) if i != q][:7]
         expected |= {(q, rank + 1, int(i), int(scores[i])) for rank, i in enumerate(best)}
     assert got == expected
+
+
+def test_search_with_repeated_ids(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(30)]
+    other = (0, [-1.0, 0.0])  # another vector under the id of a query
+    df = spark.createDataFrame([*rows, *rows, rows[0], other], "vec_id long, embedding array<double>")
+    got = sorted(tuple(r)[:3] for r in top_inner_products(df, df.where("vec_id in (0, 29)"), k=5, scale=1).collect())
+    first = [(0, rank, i) for rank, i in enumerate(range(1, 6), 1)]
+    assert got == sorted([*first, *first, *((29, rank, i) for rank, i in enumerate(range(28, 23, -1), 1))])
