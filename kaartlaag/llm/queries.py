@@ -7,10 +7,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import read_table, shared_dir
+from ..session import Scratch, read_table, shared_dir
+from .alignment import align_tokens, piece_count, score_links
 from .byte_bpe import decode, encode, read_ranks
 from .dialogue import rotate_perspectives
 from .encoding import tokenizer_file
+from .language import identify_languages, learn_languages
 from .line_rules import MEASURES, apply_line_rules
 from .near_duplicates import near_duplicates
 from .packing import pack, token_pieces
@@ -102,3 +104,23 @@ def run_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     ids = (i for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i)))
     scores = rank_scores([model.id_to_piece(i) for i in ids])
     return count_tokens(read_table(spark, folder, "documents").select("doc_id", "text"), scores).drop("text")
+
+
+def run_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    models = learn_languages(docs.where(~held_out))
+    return (identify_languages(docs.select("doc_id", "text", held_out.alias("held_out")), models)
+            .select("doc_id", "held_out", "lang_pred", "score", "rejected"))
+
+
+def run_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers lie over each other in every document, and how common their links are."""
+    with open(tokenizer_file("piece_bpe_32k.model"), "rb") as file:
+        pieces = file.read()
+    aligned = align_tokens(read_table(spark, folder, "documents").select("doc_id", "text"), definition("byte_bpe_50k.json"), pieces)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    aligned = Scratch(spark, "alignment").table(aligned.withColumn("groups_sha256", digest).drop("text", "groups"), "aligned")
+    return score_links(aligned, piece_count(pieces)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -43,7 +43,7 @@ NO_ID = np.iinfo(np.int64).max
 
 def planes(values: np.ndarray) -> bytes:
     """Integers with their lowest bytes first, then the next ones: small numbers compress well like this."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
+    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes()
 
 
 def unplane(data: bytes, kind: type) -> np.ndarray:

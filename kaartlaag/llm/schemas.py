@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 LONG, TEXT, BYTES, INTS = T.LongType(), T.StringType(), T.BinaryType(), T.ArrayType(T.IntegerType())
+DOUBLE, BOOLEAN = T.DoubleType(), T.BooleanType()
 
 
 def extended(df: DataFrame, **added: T.DataType) -> T.StructType:

@@ -44,6 +44,18 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
+def code_points(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of UTF-8 bytes as numbers, and where each text's begin."""
+    first = np.flatnonzero((data & 0xC0) != 0x80)
+    code = data[first].astype(np.int32)
+    wide = np.flatnonzero(code >= 0xC0)
+    lead, at = code[wide], first[wide]
+    one, two, three = (data[np.minimum(at + i, len(data) - 1)].astype(np.int32) & 0x3F for i in (1, 2, 3))
+    code[wide] = np.where(lead < 0xE0, (lead & 0x1F) << 6 | one, np.where(
+        lead < 0xF0, (lead & 0x0F) << 12 | one << 6 | two, (lead & 0x07) << 18 | one << 12 | two << 6 | three))
+    return code, np.searchsorted(first, offsets)
+
+
 def slices(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
     """Cut rows into runs of about ``most`` in total size; a larger row has a run of its own."""
     begin, total = 0, 0
@@ -56,9 +68,12 @@ def slices(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
         yield begin, len(sizes)
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """Find the words of each text; a word never runs on into the next text."""
-    solid = ~SPACES[data]
+def split_words(data: np.ndarray, offsets: np.ndarray, solid: np.ndarray | None = None) -> Words:
+    """Find the words of each text: runs of bytes that are ``solid``, by default all but white space.
+
+    A word never runs on into the next text.
+    """
+    solid = ~SPACES[data] if solid is None else solid
     cuts = np.unique(offsets)
     cuts = cuts[(cuts > 0) & (cuts < len(data))]
     begins, stops = solid.copy(), solid.copy()
