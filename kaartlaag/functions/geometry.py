@@ -87,10 +87,14 @@ def _to_json_text(body: Column) -> Column:
     return F.translate(j, "()", "[]")
 
 
+# Replacements that leave only those members of a Multi geometry that aren't EMPTY.
+EMPTY_MEMBERS = [(r"(?i)EMPTY\s*,\s*|\s*,\s*EMPTY", ""), (r"(?i)^\(\s*EMPTY\s*\)$", "EMPTY")]
+
+
 def _without_empty(body: Column) -> Column:
-    """The members of a Multi geometry that aren't EMPTY."""
-    rest = F.regexp_replace(body, r"(?i)EMPTY\s*,\s*|\s*,\s*EMPTY", "")
-    return F.regexp_replace(rest, r"(?i)^\(\s*EMPTY\s*\)$", "EMPTY")
+    for pattern, rest in EMPTY_MEMBERS:
+        body = F.regexp_replace(body, pattern, rest)
+    return body
 
 
 def _arr(depth: int) -> str:
@@ -388,131 +392,78 @@ def point(x: Column, y: Column, srid: int = 4326) -> Column:
 
 # --- GEOMETRYCOLLECTION text, parsed in Python on the executors -------------
 
-_TOKEN = re.compile(r"\s*(?:(\()|(\))|(,)|([A-Za-z]+)|(-?\d+(?:\.\d+)?(?:[eE][-+]?\d+)?)|(\S))")
-
-
-class _Bad(Exception):
+class _Malformed(Exception):
     pass
 
 
-def _tokens(text: str):
-    out = []
-    pos = 0
-    text = text.rstrip()
-    while pos < len(text):
-        m = _TOKEN.match(text, pos)
-        if not m or m.group(6) is not None:
-            raise _Bad()
-        pos = m.end()
-        out.append(m.group(0).strip())
-    return out
-
-
-class _Reader:
-    def __init__(self, toks):
-        self.t = toks
-        self.i = 0
-
-    def peek(self):
-        return self.t[self.i] if self.i < len(self.t) else None
-
-    def take(self, want=None):
-        tok = self.peek()
-        if tok is None or (want is not None and tok != want):
-            raise _Bad()
-        self.i += 1
-        return tok
-
-    def vertex(self):
-        nums = []
-        while self.peek() not in (None, ",", ")", "("):
-            tok = self.take()
-            try:
-                nums.append(float(tok))
-            except ValueError as exc:
-                raise _Bad() from exc
-        if not 2 <= len(nums) <= 4:
-            raise _Bad()
-        return nums[:3]
-
-    def listed(self, item):
-        self.take("(")
-        out = [item()]
-        while self.peek() == ",":
-            self.take()
-            out.append(item())
-        self.take(")")
-        return out
-
-    def ring(self):
-        return self.listed(self.vertex)
-
-    def polygon_rings(self):
-        rings = self.listed(self.ring)
-        if any(r[0] != r[-1] for r in rings):
-            raise _Bad()
-        return rings
-
-    def multipoint_item(self):
-        if self.peek() == "(":
-            self.take("(")
-            v = self.vertex()
-            self.take(")")
-            return v
-        return self.vertex()
-
-    def geometry(self, parts):
-        kw = self.take().upper()
-        if kw not in WKT_TYPES:
-            raise _Bad()
-        if self.peek() and self.peek().upper() in ("Z", "M", "ZM"):
-            self.take()
-        if self.peek() and self.peek().upper() == "EMPTY":
-            self.take()
-            return
-        if kw == "POINT":
-            self.take("(")
-            parts.append({"type": "Point", "rings": [[self.vertex()]]})
-            self.take(")")
-        elif kw == "LINESTRING":
-            parts.append({"type": "LineString", "rings": [self.ring()]})
-        elif kw == "POLYGON":
-            parts.append({"type": "Polygon", "rings": self.polygon_rings()})
-        elif kw == "MULTIPOINT":
-            for v in self.listed(self.multipoint_item):
-                parts.append({"type": "Point", "rings": [[v]]})
-        elif kw == "MULTILINESTRING":
-            for ln in self.listed(self.ring):
-                parts.append({"type": "LineString", "rings": [ln]})
-        elif kw == "MULTIPOLYGON":
-            for rings in self.listed(self.polygon_rings):
-                parts.append({"type": "Polygon", "rings": rings})
-        else:
-            self.take("(")
-            self.geometry(parts)
-            while self.peek() == ",":
-                self.take()
-                self.geometry(parts)
-            self.take(")")
+def _members(body: str) -> list[str]:
+    """The texts between the outermost commas of a bracketed list."""
+    if not (body.startswith("(") and body.endswith(")")):
+        raise _Malformed
+    depth, begin, found = 0, 1, []
+    for m in re.finditer(r"[(),]", body):
+        depth += {"(": 1, ")": -1, ",": 0}[m.group()]
+        if depth == 0 and m.end() < len(body):
+            raise _Malformed
+        if depth == 0 or depth == 1 and m.group() == ",":
+            found.append(body[begin:m.start()])
+            begin = m.end()
+    if depth:
+        raise _Malformed
+    return found
+
+
+def _coordinates(body: str):
+    """Nested lists of vertices from a coordinate body that fits its pattern; a fourth number is left out."""
+    def vertex(m: re.Match) -> str:
+        return json.dumps([float(x) for x in m.group().split()[:3]])
+
+    return json.loads(re.sub(COORD, vertex, body).translate(str.maketrans("()", "[]")))
+
+
+def _collect(text: str, parts: list[dict]) -> str:
+    """Add the parts of one geometry and return the number before its type, if any."""
+    head = re.match(HEADER, text)
+    if not head:
+        raise _Malformed
+    kind, body = head.group(2).upper(), head.group(4)
+    if kind.startswith("MULTI"):
+        for pattern, rest in EMPTY_MEMBERS:
+            body = re.sub(pattern, rest, body)
+    if body.upper() == "EMPTY":
+        return head.group(1)
+    if kind == "GEOMETRYCOLLECTION":
+        for member in _members(body):
+            _collect(member, parts)
+        return head.group(1)
+    if not re.fullmatch(BODY_PATTERNS[kind], body):
+        raise _Malformed
+    if kind == "MULTIPOINT":
+        body = "(" + body.translate(str.maketrans("()", "  ")).strip() + ")"
+    found = _coordinates(body)
+    name = WKT_TYPES[kind].removeprefix("Multi")
+    if kind in ("POINT", "LINESTRING"):
+        parts.append({"type": name, "rings": [found]})
+    elif kind == "POLYGON":
+        parts.append({"type": name, "rings": found})
+    elif kind == "MULTIPOLYGON":
+        parts.extend({"type": name, "rings": rings} for rings in found)
+    else:
+        parts.extend({"type": name, "rings": [[x] if kind == "MULTIPOINT" else x]} for x in found)
+    return head.group(1)
 
 
 def parse_collection_text(text: str | None) -> str | None:
-    """A GEOMETRYCOLLECTION WKT text as geometry JSON, or None if malformed."""
-    if text is None:
-        return None
-    m = re.match(r"(?i)^\s*(?:SRID\s*=\s*(\d+)\s*;)?(.*)$", text, re.S)
-    srid = int(m.group(1)) if m.group(1) else None
+    """A GEOMETRYCOLLECTION WKT text as geometry JSON, or None if malformed.
+
+    Members follow the same patterns as texts of their own.
+    """
+    parts: list[dict] = []
     try:
-        r = _Reader(_tokens(m.group(2)))
-        if (r.peek() or "").upper() != "GEOMETRYCOLLECTION":
-            return None
-        parts: list = []
-        r.geometry(parts)
-        if r.peek() is not None:
-            return None
-    except _Bad:
+        srid = _collect(text or "", parts)
+    except _Malformed:
         return None
-    return json.dumps({"type": "GeometryCollection", "srid": srid, "parts": parts})
+    return json.dumps({"type": "GeometryCollection", "srid": int(srid) if srid else None, "parts": parts})
 
 
 @F.pandas_udf(T.StringType())

@@ -127,3 +127,15 @@ def test_spellings_of_valid_wkt(spark):
     assert [o["coordinates"] for o in out[1:3]] == [[1.0, 0.5], [-0.5, 100.0]]
     assert out[3] is not None
     assert _geo(spark, ["POLYGON Z ((0 0 1, 1 0 1, 1 1 1, 0 0 2))"], op=G.force_2d)[0]["coordinates"] == [square]
+
+
+def test_collection_members_follow_the_rules_of_single_texts(spark):
+    members = ["POINT (.5 +1)", "POINTZ (1 2 3)", "MULTIPOLYGON (EMPTY, ((0 0, 1 0, 1 1, 0 0)))", "LINESTRING EMPTY",
+               "POLYGON Z ((0 0 1, 1 0 2, 1 1 3, 0 0 4))", "MULTIPOINT ((1 2), 3 4)", "MULTILINESTRING ((0 0, 1 1), (2 2, 3 3e1))",
+               "POLYGON ((0 0, 1 0, 1 1))", "POINT (1)", "POINT (1 2", "CIRCLE (1 2)", "POINT (1 2) x"]
+    texts = [(i, m, f"GEOMETRYCOLLECTION ({m}, GEOMETRYCOLLECTION(POINT (7 7)))") for i, m in enumerate(members)]
+    df = G.with_wkt_geometry(G.with_wkt_geometry(spark.createDataFrame(texts, "i int, one string, many string"), "one", "a"), "many", "b")
+    for r in df.collect():
+        assert (r.b is None) == (r.a is None), r.one
+        assert r.a is None or r.b.parts[:-1] == r.a.parts, r.one
+    assert df.where("a is null").count() == 5
