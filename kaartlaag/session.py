@@ -68,6 +68,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its store and without detours, as Spark names the files that it reads."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(place).toString()
+
+
 def table_path(folder: str, name: str) -> str:
     """Path of a named Parquet table inside a tables folder."""
     return f"{folder.rstrip('/')}/{name}.parquet"

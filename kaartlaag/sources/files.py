@@ -7,12 +7,17 @@ input files are read in parallel, one task per file or split.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from io import BytesIO
+from itertools import islice
+from xml.etree import ElementTree
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import geometry as G
+from ..session import qualified
 
 
 def read_csv_features(spark: SparkSession, path: str, schema: T.StructType | str | None = None
@@ -129,23 +134,48 @@ def read_odata_feed(spark: SparkSession, path: str, typed: bool = False,
     return out
 
 
+#: Records of an XML file that are passed on at a time.
+XML_BATCH = 5000
+
+
 def read_row_xml(spark: SparkSession, path: str, fields: Sequence[str], row_tag: str = "row",
                  file_col: str = "bronbestand", position_col: str = "rijnummer") -> DataFrame:
-    """Row-XML files: one row per ``row_tag`` element, one text column per child in ``fields``.
+    """Row-XML files in a folder, at any depth: one row per ``row_tag`` element, one text column per child in ``fields``.
+
+    ``file_col`` is the file's path below the folder and ``position_col`` the
+    element's place in its file, from 0, so later steps can follow input order.
+    Text comes back exactly as an XML parser gives it, white space included.
+    An absent child gives NULL, an empty one an empty text; of a repeated child
+    the last counts.  A file that isn't well-formed fails the job.
 
-    The file name and the element's position in its file are captured at
-    the scan, before any shuffle, so later steps can follow input order.
-    Each file is read whole by one task; many files read in parallel.
+    A task reads a file whole (2 GB at most) and passes its records on in batches.
     """
-    docs = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias(file_col), "value")
-    pattern = rf"(<{row_tag}(?:\s[^>]*)?>.*?</{row_tag}>|<{row_tag}(?:\s[^>]*)?/>)"
-    recs = docs.select(file_col, F.posexplode(F.regexp_extract_all(
-        "value", F.lit("(?s)" + pattern), 1)).alias(position_col, "__rec"))
-    schema = T.StructType([T.StructField(f, T.StringType()) for f in fields])
-    parsed = recs.select(file_col, F.col(position_col).cast("int").alias(position_col),
-                         F.from_xml("__rec", schema).alias("__r"))
-    return parsed.select(file_col, position_col, *[F.col("__r")[f].alias(f) for f in fields])
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path", "content")
+    root = qualified(spark, path).rstrip("/") + "/"
+    schema = pa.schema([(file_col, pa.string()), (position_col, pa.int64()), *((f, pa.string()) for f in fields)])
+
+    def records(content: bytes):
+        top = None
+        for event, element in ElementTree.iterparse(BytesIO(content), ("start", "end")):
+            top = element if top is None else top
+            if event == "end" and element.tag == row_tag:
+                children = {c.tag: c.text or "" for c in element}
+                yield [children.get(f) for f in fields]
+                if element is not top:
+                    top.clear()
+
+    def run(batches):
+        for batch in batches:
+            for name, content in zip(batch["path"].to_pylist(), batch["content"]):
+                rows, at = records(content.as_py()), 0
+                while some := list(islice(rows, XML_BATCH)):
+                    places = [[name.removeprefix(root)] * len(some), range(at, at + len(some))]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(x, f.type) for x, f in zip([*places, *zip(*some)], schema)], schema=schema)
+                    at += len(some)
+
+    kinds = {file_col: T.StringType(), position_col: T.LongType()} | dict.fromkeys(fields, T.StringType())
+    return files.mapInArrow(run, T.StructType([T.StructField(n, t) for n, t in kinds.items()]))
 
 
 def read_database(spark: SparkSession, url: str, table_or_query: str,

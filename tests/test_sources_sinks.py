@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+from xml.sax.saxutils import escape
 
 from pyspark.sql import functions as F
 
@@ -112,4 +113,17 @@ def test_row_xml_keeps_file_and_position(spark, scratch):
         fh.write("<rows>\n<row><areaid>A</areaid><x>1</x></row>\n<row><areaid>B</areaid></row>\n</rows>")
     got = S.read_row_xml(spark, f"{scratch}/rows", ["areaid", "x"]).collect()
     assert [(r.rijnummer, r.areaid, r.x) for r in got] == [(0, "A", "1"), (1, "B", None)]
-    assert got[0].bronbestand.endswith("a.xml")
+    assert got[0].bronbestand == "a.xml"
+
+
+def test_row_xml_gives_text_back_unchanged(spark, scratch):
+    # Made-up records; the second has an empty and an absent element after those of the first.
+    os.makedirs(f"{scratch}/rows/b c/d")
+    texts = [" x ", "a\nb\t", "R&D <é> \r", "007", "]]>"]
+    rows = "".join(f"<row><v>{escape(t, {chr(13): '&#13;'})}</v></row>" for t in texts)
+    with open(f"{scratch}/rows/b c/d/e%20.xml", "w", encoding="utf-8") as fh:
+        fh.write(f"<?xml version='1.0'?><top><row><v>1</v><w>2</w></row><row><v/></row>{rows}<row/><!-- <row/> --></top>")
+    got = S.read_row_xml(spark, f"{scratch}/rows/", ["v", "w"]).collect()
+    assert [(r.rijnummer, r.v, r.w) for r in got] == [
+        (0, "1", "2"), (1, "", None), *((i, t, None) for i, t in enumerate(texts, 2)), (7, None, None)]
+    assert {r.bronbestand for r in got} == {"b c/d/e%20.xml"}
