@@ -25,7 +25,7 @@ from .words import slices, text_bytes
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Bytes of text that are encoded at a time.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def byte_characters() -> list[str]:
@@ -64,19 +64,10 @@ def _lists(values: np.ndarray, offsets: np.ndarray, kind: pa.DataType) -> pa.Arr
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values, kind))
 
 
-def encode(docs: DataFrame, tokens: list[bytes], split: str = SPLIT, text_col: str = "text",
-           places: bool = True) -> DataFrame:
-    """Add ``ids`` and, with ``places``, ``ids_at``: for each id the character in which it begins.
-
-    A character may be spread over several tokens, which then share a place.
-    A null or empty text has no ids.  Existing columns of these names are replaced.
-    """
-    job = uuid.uuid4().hex
-    definition = definition_of(tokens, split)
-    sizes = np.array([len(t) for t in tokens], np.int64)
-    kept = docs.drop("ids", "ids_at")
-    names = kept.columns
-    text_at = names.index(text_col)
+def _encoder(tokens: list[bytes], split: str, names: list[str], text_col: str, places: bool):
+    """A function over Arrow batches with these columns that adds the ids, and with ``places`` where they begin."""
+    job, definition, text_at = uuid.uuid4().hex, definition_of(tokens, split), names.index(text_col)
+    sizes = np.array([len(t) for t in tokens], np.int32)
 
     def run(batches):
         encoder = Encoder.of_worker(definition, job)
@@ -88,28 +79,20 @@ def encode(docs: DataFrame, tokens: list[bytes], split: str = SPLIT, text_col: s
                 columns = [*batch.slice(a, b - a).columns, _lists(ids.astype(np.int32), offsets, pa.int32())]
                 if places:
                     data, begin = text_bytes(part)
-                    before = np.cumsum((data & 0xC0) != 0x80)
-                    byte = np.cumsum(sizes[ids]) - sizes[ids]
+                    before = np.cumsum((data & 0xC0) != 0x80, dtype=np.int32)
+                    byte = np.cumsum(sizes[ids], dtype=np.int32) - sizes[ids]
                     first = before[begin[:-1].clip(max=max(len(data) - 1, 0))] if len(data) else begin[:-1]
                     at = before[byte] - np.repeat(first, np.diff(offsets)) if len(ids) else byte
                     columns.append(_lists(at.astype(np.int32), offsets, pa.int32()))
                 yield pa.RecordBatch.from_arrays(columns, [*names, "ids", *["ids_at"] * places])
 
-    added = {"ids": INTS, "ids_at": INTS} if places else {"ids": INTS}
-    return kept.mapInArrow(run, extended(kept, **added))
+    return run
 
 
-def decode(encoded: DataFrame, tokens: list[bytes], ids_col: str = "ids") -> DataFrame:
-    """Add ``bytes`` and ``decoded``: the tokens' bytes joined, and the text that they spell.
-
-    Bytes are joined over the whole list before they are read as UTF-8, so a
-    character that is split between tokens comes back whole; one that the list
-    itself cuts off becomes U+FFFD.  Null ids give nulls.
-    """
+def _decoder(tokens: list[bytes], names: list[str], ids_col: str):
+    """A function over Arrow batches with these columns that adds the tokens' bytes."""
     table = np.frombuffer(b"".join(tokens), np.uint8)
-    ends = np.concatenate([[0], np.cumsum([len(t) for t in tokens])])
-    kept = encoded.drop("bytes", "decoded")
-    names = kept.columns
+    ends = np.concatenate([[0], np.cumsum([len(t) for t in tokens])]).astype(np.int32)
     ids_at = names.index(ids_col)
 
     def run(batches):
@@ -120,7 +103,7 @@ def decode(encoded: DataFrame, tokens: list[bytes], ids_col: str = "ids") -> Dat
                 ids = part.flatten().to_numpy(zero_copy_only=False)
                 begin, length = ends[ids], ends[ids + 1] - ends[ids]
                 stops = np.concatenate([[0], np.cumsum(length)])
-                data = table[np.arange(stops[-1]) + np.repeat(begin - stops[:-1], length)]
+                data = table[np.arange(stops[-1], dtype=np.int32) + np.repeat(begin - stops[:-1].astype(np.int32), length)]
                 rows = np.concatenate([[0], np.cumsum(part.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))])
                 offsets = pa.array(stops[rows], pa.int32())
                 valid = part.is_valid() if part.null_count else None
@@ -128,5 +111,37 @@ def decode(encoded: DataFrame, tokens: list[bytes], ids_col: str = "ids") -> Dat
                     None if valid is None else valid.buffers()[1], offsets.buffers()[1], pa.py_buffer(data)])
                 yield pa.RecordBatch.from_arrays([*batch.slice(a, b - a).columns, joined], [*names, "bytes"])
 
-    return (kept.mapInArrow(run, extended(kept, bytes=BYTES))
+    return run
+
+
+def encode(docs: DataFrame, tokens: list[bytes], split: str = SPLIT, text_col: str = "text",
+           places: bool = True) -> DataFrame:
+    """Add ``ids`` and, with ``places``, ``ids_at``: for each id the character in which it begins.
+
+    A character may be spread over several tokens, which then share a place.
+    A null or empty text has no ids.  Existing columns of these names are replaced.
+    """
+    kept = docs.drop("ids", "ids_at")
+    added = {"ids": INTS, "ids_at": INTS} if places else {"ids": INTS}
+    return kept.mapInArrow(_encoder(tokens, split, kept.columns, text_col, places), extended(kept, **added))
+
+
+def decode(encoded: DataFrame, tokens: list[bytes], ids_col: str = "ids") -> DataFrame:
+    """Add ``bytes`` and ``decoded``: the tokens' bytes joined, and the text that they spell.
+
+    Bytes are joined over the whole list before they are read as UTF-8, so a
+    character that is split between tokens comes back whole; one that the list
+    itself cuts off becomes U+FFFD.  Null ids give nulls.  Existing columns of
+    these names are replaced.
+    """
+    kept = encoded.drop("bytes", "decoded")
+    return (kept.mapInArrow(_decoder(tokens, kept.columns, ids_col), extended(kept, bytes=BYTES))
             .withColumn("decoded", F.make_valid_utf8(F.col("bytes").cast("string"))))
+
+
+def encode_and_decode(docs: DataFrame, tokens: list[bytes], split: str = SPLIT, text_col: str = "text") -> DataFrame:
+    """Add ``ids``, ``ids_at`` and ``bytes`` as ``encode`` and ``decode`` do, in one pass of one Python worker a task."""
+    kept = docs.drop("ids", "ids_at", "bytes")
+    there = _encoder(tokens, split, kept.columns, text_col, True)
+    back = _decoder(tokens, [*kept.columns, "ids", "ids_at"], "ids")
+    return kept.mapInArrow(lambda batches: back(there(batches)), extended(kept, ids=INTS, ids_at=INTS, bytes=BYTES))

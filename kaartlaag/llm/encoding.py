@@ -9,8 +9,8 @@ operations.  The ids equal those of encoding each whole text.
 
 from __future__ import annotations
 
-import json
 import os
+import re
 import sys
 from dataclasses import dataclass, field
 from itertools import chain
@@ -21,8 +21,8 @@ import pyarrow.compute as pc
 
 from .words import LOWER, SPACES, text_bytes
 
-#: A Python worker forgets its chunks beyond this number, to bound its memory.
-MOST_CHUNKS = 3_000_000
+#: A Python worker forgets its chunks beyond this number or size, to bound its memory.
+MOST_CHUNKS, MOST_BYTES = 1_000_000, 64 << 20
 
 PLAIN = np.zeros(256, dtype=bool)
 PLAIN[0x21:0x7F] = True
@@ -79,8 +79,9 @@ class Encoder:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(self.definition)
         self.tokenizer.encode_special_tokens = True
-        normalizer = json.dumps(json.loads(self.definition)["normalizer"])
-        self.table = LOWER if '"Lowercase"' in normalizer else None  # then more chunks are alike
+        # Reading the whole definition as JSON would take far more memory than the tokenizer.
+        lower = re.search(r'"type":\s*"Lowercase"', self.definition)
+        self.table = LOWER if lower else None  # then more chunks are alike
 
     @staticmethod
     def of_worker(definition: str, job: str) -> Encoder:
@@ -92,7 +93,7 @@ class Encoder:
 
     def _numbers(self, chunks: pa.Array) -> np.ndarray:
         """Places of distinct chunks in the memory, after adding those that are new."""
-        if len(self.seen) > MOST_CHUNKS:
+        if len(self.seen) > MOST_CHUNKS or self.seen.nbytes + self.ids.nbytes > MOST_BYTES:
             self.seen, self.ids, self.ends = self.seen[:0], self.ids[:0], self.ends[:1]
         place = pc.index_in(chunks, value_set=self.seen).fill_null(-1).to_numpy().astype(np.int64)
         unknown = place < 0

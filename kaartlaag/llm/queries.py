@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import Scratch, read_table, shared_dir
 from .alignment import align_tokens, piece_count, score_links
-from .byte_bpe import decode, encode, read_ranks
+from .byte_bpe import encode_and_decode, read_ranks
 from .dialogue import rotate_perspectives
 from .encoding import tokenizer_file
 from .language import identify_languages, learn_languages
@@ -59,13 +59,13 @@ def run_line_rules(spark: SparkSession, folder: str) -> DataFrame:
 def run_byte_bpe(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every text by a rank file and decode it again, with checksums of ids, their places in the text, and bytes."""
     tokens = read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
-    encoded = encode(read_table(spark, folder, "documents").select("doc_id", "text"), tokens)
-    # Only the checksum of the places goes through decoding.
-    places = F.sha2(F.array_join(F.col("ids_at").cast("array<string>"), " ").cast("binary"), 256)
-    return decode(encoded.select("doc_id", "ids", places.alias("ids_at_sha256")), tokens).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2("bytes", 256).alias("decoded_sha256"), "ids_at_sha256")
+    found = encode_and_decode(read_table(spark, folder, "documents").select("doc_id", "text"), tokens)
+
+    def digest(numbers: str) -> Column:
+        return F.sha2(F.array_join(F.col(numbers).cast("array<string>"), " ").cast("binary"), 256).alias(f"{numbers}_sha256")
+
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), digest("ids"),
+                        F.sha2("bytes", 256).alias("decoded_sha256"), digest("ids_at"))
 
 
 def run_rotated_dialogues(spark: SparkSession, folder: str) -> DataFrame:
