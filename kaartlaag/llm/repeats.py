@@ -7,11 +7,13 @@ up.
 
 1. Blocks and rolling windows meet by hash.  What a later document repeats of
    an earlier one becomes an anchor, on both sides.
-2. Anchors are extended: the full windows around them meet by hash, and those
-   that also begin in an earlier document are repeats.
+2. Anchors are extended: the full windows around an anchor meet those of the
+   other documents that have it, and windows that also begin in an earlier
+   document are repeats.
 3. Each document loses the words that its repeats cover.
 
-Hashes travel as packed arrays, one row for each slice of text and partition.
+Hashes travel as packed arrays, one row for each task and partition; what is
+found travels as runs of places, one row for each document.
 
 A passage may stand in a third of all documents.  So each slice of text first
 settles what it can by itself: where it holds an earlier copy already, the
@@ -22,6 +24,7 @@ the copies in other slices.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -30,13 +33,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import Scratch
-from .schemas import LONG, extended
+from .schemas import LONG, extended, free_name
 from .words import Words, hash_runs, slices, split_words, text_bytes, word_hashes
 
 SLICE_BYTES = 4 << 20
-#: Hash partitions for each shuffle partition: more are dealt evenly, but rows grow with their square.
-PARTS = 2
-ENTRIES = "part long, hashes binary, ids binary, places binary"
+#: Text whose hashes make up a partition.
+PART_BYTES = 16 << 20
+#: Hashes that a task holds before it passes them on.
+HELD_ENTRIES = 2_000_000
+#: A row with ``part`` from 0 on has hashes of many documents; one below 0 has places in document ``row``.
+ENTRIES = "part long, row long, hashes binary, ids binary, rows binary, places binary"
+ENTRY_SCHEMA = pa.schema([("part", pa.int64()), ("row", pa.int64()), *((c, pa.binary()) for c in ("hashes", "ids", "rows", "places"))])
 #: Stands for a null id, which counts as later than every other.
 NO_ID = np.iinfo(np.int64).max
 
@@ -51,43 +58,73 @@ def unplane(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).reshape(-1).view(kind)
 
 
-def _deal(part: np.ndarray, hashes: np.ndarray, ids: np.ndarray, places: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One row of packed entries for each partition."""
-    order = np.argsort(part, kind="stable")
-    part, hashes, ids, places = part[order], hashes[order], ids[order], places[order]
-    cuts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1], [True]])) if len(part) else np.zeros(1, int)
-    steps = ids.copy()
-    steps[1:] -= ids[:-1]
-    rows = []
-    for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
-        steps[a] = ids[a]
-        rows.append((int(part[a]), planes(hashes[a:b]), planes(steps[a:b]), planes(places[a:b])))
-    if rows:
+@dataclass
+class Entries:
+    """Hashes of windows, with the id and the row key of their document and their place in it."""
+
+    hashes: np.ndarray
+    ids: np.ndarray
+    rows: np.ndarray
+    places: np.ndarray
+
+    def __getitem__(self, some: np.ndarray) -> Entries:
+        return Entries(self.hashes[some], self.ids[some], self.rows[some], self.places[some])
+
+    def deal(self, part: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """One row of packed entries for each partition."""
+        order = np.argsort(part, kind="stable")
+        part, own = part[order], self[order]
+        cuts = _cuts(part)
+        columns = [own.hashes, own.ids, own.rows, own.places]
+        rows = []
+        for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+            # Neighbours often come from one document, so differences of ids are small.
+            packed = [x[a:b] if i in (0, 3) else np.diff(x[a:b], prepend=0) for i, x in enumerate(columns)]
+            rows.append((int(part[a]), None, *map(planes, packed)))
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*rows), ENTRY_SCHEMA)], schema=ENTRY_SCHEMA)
+
+    @classmethod
+    def gather(cls, table: pa.Table, kind: type) -> Entries:
+        """All entries of packed rows."""
+        rows = [(unplane(h, kind), np.cumsum(unplane(i, np.int64)), np.cumsum(unplane(r, np.int64)), unplane(p, np.int32))
+                for h, i, r, p in zip(*(table[c].to_pylist() for c in ("hashes", "ids", "rows", "places")))]
+        return cls(*(np.concatenate(x) for x in zip(*rows)))
+
+
+def _cuts(values: np.ndarray) -> np.ndarray:
+    """Where runs of equal values begin, and the end."""
+    return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1], [True]])) if len(values) else np.zeros(1, int)
+
+
+def _found(entries: Entries, parts: int) -> Iterator[pa.RecordBatch]:
+    """The places of some entries, one row for each document: the first and last place of every run."""
+    order = np.lexsort((entries.places, entries.rows))
+    row, place = entries.rows[order], entries.places[order]
+    ahead = np.concatenate([np.ones(min(1, len(row)), bool), (row[1:] != row[:-1]) | (place[1:] > place[:-1] + 1)])
+    first = np.flatnonzero(ahead)
+    runs = np.column_stack([place[first], place[np.append(first[1:], len(row)) - 1]]) if len(first) else np.zeros((0, 2), np.int32)
+    row = row[first]
+    cuts = _cuts(row)
+    if len(row):
+        own = row[cuts[:-1]]
+        nothing = pa.nulls(len(own), pa.binary())
         yield pa.RecordBatch.from_arrays(
-            [pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.binary(), pa.binary(), pa.binary()))],
-            ["part", "hashes", "ids", "places"])
+            [pa.array(-1 - own % parts), pa.array(own), nothing, nothing, nothing,
+             pa.array([runs[a:b].astype("<i4").tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())], schema=ENTRY_SCHEMA)
 
 
-def _gather(table: pa.Table, kind: type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All entries of packed rows."""
-    rows = [(unplane(h, kind), np.cumsum(unplane(i, np.int64)), unplane(p, np.int32))
-            for h, i, p in zip(*(table[c].to_pylist() for c in ("hashes", "ids", "places")))]
-    return tuple(np.concatenate(x) for x in zip(*rows)) if rows else (np.zeros(0, kind), np.zeros(0, np.int64), np.zeros(0, np.int32))
+def _runs(lists: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, first and last place of all runs in a column of lists of packed runs."""
+    joined = [b"".join(x or ()) for x in lists.to_pylist()]
+    runs = np.frombuffer(b"".join(joined), "<i4").reshape(-1, 2).astype(np.int64)
+    return np.repeat(np.arange(len(joined)), [len(x) // 8 for x in joined]), runs[:, 0], runs[:, 1]
 
 
-def _settled(ids: np.ndarray, places: np.ndarray, homes: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Places that need no meeting, in partitions below 0, which stand for homes."""
-    return _deal(-1 - homes, np.zeros(len(ids), np.uint8), ids, places)
-
-
-def _split_settled(run):
-    """Put the settled places of a home into one row, and pass only others to ``run``."""
+def _unless_found(run):
+    """Let places of documents pass through a grouping as they are, and only hashes go to ``run``."""
     def either(table: pa.Table) -> pa.Table:
-        part = table["part"].to_numpy()
-        if len(part) and part[0] < 0:
-            _, ids, places = _gather(table, np.uint8)
-            return pa.Table.from_batches(_deal(np.full(len(ids), -1 - part[0]), np.zeros(len(ids), np.uint8), ids, places))
-        return run(table)
+        return table if table["part"][0].as_py() < 0 else run(table)
     return either
 
 
@@ -112,24 +149,8 @@ def _ids(column: pa.Array) -> np.ndarray:
     return column.cast(pa.int64()).fill_null(NO_ID).to_numpy(zero_copy_only=False)
 
 
-def _marks(table: pa.Table) -> dict[int, np.ndarray]:
-    """Places by document id."""
-    _, ids, places = _gather(table, np.uint8)
-    order = np.argsort(ids, kind="stable")
-    ids, places = ids[order], places[order]
-    cuts = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1], [True]])) if len(ids) else np.zeros(1, int)
-    return {int(ids[a]): places[a:b] for a, b in zip(cuts[:-1], cuts[1:])}
-
-
-def _cover(first: np.ndarray, ids: np.ndarray, marks: dict[int, np.ndarray], before: int, after: int) -> np.ndarray:
-    """Flags of the words from ``before`` ahead of a document's marks up to ``after`` behind them."""
-    change = np.zeros(first[-1] + 1, np.int64)
-    for row, id_ in enumerate(ids.tolist()):
-        if (places := marks.get(id_)) is not None:
-            a, b = first[row], first[row + 1]
-            np.add.at(change, np.clip(a + places - before, a, b), 1)
-            np.add.at(change, np.clip(a + places + after, a, b), -1)
-    return np.cumsum(change)[:-1] > 0
+def _part(hashes: np.ndarray, parts: int) -> np.ndarray:
+    return (((hashes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)).astype(np.int64)
 
 
 def remove_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -140,116 +161,127 @@ def remove_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", te
     id.  All windows are judged on the texts as given.  A word goes with the
     white space after it; the rest of a text stays as it is.  Null texts stay
     null and have no words; a null id counts as the largest; rows with equal
-    ids are not compared with each other.  Existing columns of the two added
-    names are replaced.
+    ids, or without one, are not compared with each other.  Existing columns of
+    the two added names are replaced.
     """
     spark = docs.sparkSession
     scratch = Scratch(spark, "repeats")
     block = window // 2
-    parts = PARTS * int(spark.conf.get("spark.sql.shuffle.partitions")) | 1
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-
-    def home(ids: np.ndarray) -> np.ndarray:
-        return np.where(ids == NO_ID, 0, ids % parts)
+    text, id_ = F.col(text_col).cast("string"), F.col(id_col).cast("long")
+    key = F.xxhash64(id_, text)  # ids may be null or repeated
+    texts = docs.select(key.alias("row"), id_.alias("doc_id"), text.alias("text"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // PART_BYTES + 1) | 1
 
-    def repeated(keys: np.ndarray, ids: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def repeated(entries: Entries) -> tuple[np.ndarray, np.ndarray]:
         """Which entries are anchors, and which others may need to become one: the first block and the last window of a key."""
-        order = np.argsort(keys)
-        own = keys[order]
+        order = np.argsort(entries.hashes)
+        own = entries.hashes[order]
         alike = np.concatenate([np.zeros(min(1, len(own)), bool), own[1:] == own[:-1]])
         alike[:-1] |= alike[1:]
         some = order[alike]
-        keys, own, indexed = keys[some], ids[some], places[some] % block == 0
+        keys, own, indexed = entries.hashes[some], entries.ids[some], entries.places[some] % block == 0
         first, last = _earliest(keys, own, indexed), -_earliest(keys, -own, np.ones(len(own), bool))
-        found, needed = np.zeros((2, len(ids)), bool)
+        found, needed = np.zeros((2, len(entries.ids)), bool)
         found[some] = (first < own) | (indexed & (last > own))
         needed[some] = (indexed & (first == own)) | (last == own)
         return found, needed
 
     def anchors(batches):
+        held: list[tuple[np.ndarray, Entries]] = []
+
+        def passed_on():
+            if held:
+                own = Entries(*(np.concatenate(x) for x in zip(*((e.hashes, e.ids, e.rows, e.places) for _, e in held))))
+                yield from own.deal(np.concatenate([p for p, _ in held]))
+                held.clear()
+
         for batch in batches:
             for a, b in slices(np.diff(text_bytes(batch["text"])[1]) + 1, SLICE_BYTES):
                 words = split_words(*text_bytes(batch["text"].slice(a, b - a)))
                 row, place, hashes = _rolling(words, word_hashes(words), block)
-                ids = _ids(batch["doc_id"])[a:b][row]
-                found, needed = repeated(hashes, ids, place)
-                done = found & ~needed
-                yield from _settled(ids[done], place[done], home(ids[done]))
-                hashes, ids, place = hashes[~done], ids[~done], place[~done]
-                part = ((hashes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-                yield from _deal(part.astype(np.int64), hashes.astype(np.uint32), ids, place)
+                own = Entries(hashes, _ids(batch["doc_id"])[a:b][row], batch["row"].to_numpy()[a:b][row], place)
+                found, needed = repeated(own)
+                yield from _found(own[found & ~needed], parts)
+                own = own[~found | needed]
+                part = _part(own.hashes, parts)
+                own.hashes = own.hashes.astype(np.uint32)
+                held.append((part, own))
+                if sum(len(p) for p, _ in held) > HELD_ENTRIES:
+                    yield from passed_on()
+        yield from passed_on()
 
     def meet(table: pa.Table) -> pa.Table:
-        keys, ids, places = _gather(table, np.uint32)
+        entries = Entries.gather(table, np.uint32)
         # Half of the hash is enough to find anchors among the entries of one partition; what meets by chance isn't extended.
-        found, _ = repeated(keys, ids, places)
-        return pa.Table.from_batches(
-            _deal(home(ids[found]), np.zeros(found.sum(), np.uint8), ids[found], places[found]), schema=ENTRY_SCHEMA)
-
-    def extend(table: pa.Table, marks: pa.Table) -> pa.Table:
-        known = _marks(marks)
-        ids = _ids(table["doc_id"].combine_chunks()) if table.num_rows else np.zeros(0, np.int64)
-        some = np.flatnonzero(np.isin(ids, np.fromiter(known, np.int64, len(known))))
-        table, ids = table.take(pa.array(some)), ids[some]
-        found = []
-        sizes = np.diff(text_bytes(table["text"].combine_chunks())[1]) if len(ids) else ids
-        for a, b in slices(sizes + 1, SLICE_BYTES):
-            words = split_words(*text_bytes(table["text"].slice(a, b - a).combine_chunks()))
-            row, place, hashes = _rolling(words, word_hashes(words), window)
-            # A window holds an anchor if it begins at most ``window - block`` words ahead of one.
-            near = _cover(words.first, ids[a:b], known, window - block, 1)[words.first[row] + place]
-            hashes, own, place = hashes[near], ids[a:b][row[near]], place[near]
-            done = _earliest(hashes, own, np.ones(len(own), bool)) < own
-            found += _settled(own[done], place[done], home(own[done]))
-            hashes, own, place = hashes[~done], own[~done], place[~done]
-            part = ((hashes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-            found += _deal(part.astype(np.int64), hashes, own, place)
-        return pa.Table.from_batches(found, schema=ENTRY_SCHEMA)
+        return pa.Table.from_batches(_found(entries[repeated(entries)[0]], parts), schema=ENTRY_SCHEMA)
+
+    def extend(batches):
+        for batch in batches:
+            for a, b in slices(np.diff(text_bytes(batch["text"])[1]) + 1, SLICE_BYTES):
+                words = split_words(*text_bytes(batch["text"].slice(a, b - a)))
+                hashes = word_hashes(words)
+                doc, first, last = _runs(batch["found"].slice(a, b - a))
+                n = last - first + 1
+                doc, at = np.repeat(doc, n), np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+                begin = words.first[doc] + at
+                part = _part(hash_runs(hashes, begin, begin + block), parts)
+                # All windows that hold the anchor go where it goes, so a document's windows stay together.
+                ahead = np.arange(window - block + 1)
+                place = (at[:, None] - ahead).ravel()
+                doc, part = np.repeat(doc, len(ahead)), np.repeat(part, len(ahead))
+                inside = (place >= 0) & (words.first[doc] + place + window <= words.first[doc + 1])
+                doc, part, place = doc[inside], part[inside], place[inside]
+                begin = words.first[doc] + place
+                own = Entries(hash_runs(hashes, begin, begin + window), _ids(batch["doc_id"])[a:b][doc],
+                              batch["row"].to_numpy()[a:b][doc], place.astype(np.int32))
+                done = _earliest(own.hashes, own.ids, np.ones(len(doc), bool)) < own.ids
+                yield from _found(own[done], parts)
+                yield from own[~done].deal(part[~done])
 
     def settle(table: pa.Table) -> pa.Table:
-        keys, ids, places = _gather(table, np.uint64)
-        found = _earliest(keys, ids, np.ones(len(ids), bool)) < ids
-        return pa.Table.from_batches(
-            _deal(home(ids[found]), np.zeros(found.sum(), np.uint8), ids[found], places[found]), schema=ENTRY_SCHEMA)
+        entries = Entries.gather(table, np.uint64)
+        found = _earliest(entries.hashes, entries.ids, np.ones(len(entries.ids), bool)) < entries.ids
+        return pa.Table.from_batches(_found(entries[found], parts), schema=ENTRY_SCHEMA)
+
+    def by_document(entries: DataFrame, run, name: str) -> DataFrame:
+        """Let hashes meet, and gather the places found in each document."""
+        met = scratch.table(entries.groupBy("part").applyInArrow(_unless_found(run), ENTRIES).select("row", "places"), name)
+        return met.groupBy("row").agg(F.collect_list("places").alias("found"))
+
+    marked = by_document(texts.mapInArrow(anchors, ENTRIES), meet, "anchors")
+    repeats = by_document(texts.join(marked, "row").mapInArrow(extend, ENTRIES), settle, "repeats")
 
-    kept = docs.drop("n_words", "n_removed", "_home")
+    kept = docs.drop("n_words", "n_removed")
     names = kept.columns
+    row, found = free_name("row", docs), free_name("found", docs)
 
-    def cut(table: pa.Table, marks: pa.Table) -> pa.Table:
-        known = _marks(marks)
-        done = []
-        table = table.drop_columns(["_home"])
-        for batch in table.combine_chunks().to_batches():
-            texts, ids = batch[text_col], _ids(batch[id_col])
+    def cut(batches):
+        for batch in batches:
+            texts = batch[text_col]
             for a, b in slices(np.diff(text_bytes(texts)[1]) + 1, SLICE_BYTES):
                 data, offsets = text_bytes(texts.slice(a, b - a))
                 words = split_words(data, offsets)
-                gone = _cover(words.first, ids[a:b], known, 0, window)
+                doc, first, last = _runs(batch[found].slice(a, b - a))
+                change = np.zeros(len(words.starts) + 1, np.int64)
+                np.add.at(change, words.first[doc] + first, 1)
+                np.add.at(change, words.first[doc] + last + window, -1)
+                gone = np.cumsum(change)[:-1] > 0
                 ends = np.append(words.starts[1:], len(data))
-                last = words.first[1:][words.first[1:] > words.first[:-1]] - 1
-                ends[last] = offsets[1:][words.first[1:] > words.first[:-1]]
+                some = words.first[1:] > words.first[:-1]
+                ends[words.first[1:][some] - 1] = offsets[1:][some]
                 change = np.zeros(len(data) + 1, np.int8)
                 change[words.starts[gone]] += 1
                 change[ends[gone]] -= 1
                 stay = np.cumsum(change, dtype=np.int8)[:-1] == 0
                 left = np.concatenate([[0], np.cumsum(stay)])[offsets]
                 cleaned = pa.LargeStringArray.from_buffers(b - a, pa.py_buffer(left.astype(np.int64)), pa.py_buffer(data[stay]))
-                valid = texts.slice(a, b - a).is_valid()
-                text = pc.if_else(valid, cleaned, None).cast(batch.schema.field(text_col).type)
+                text = pc.if_else(texts.slice(a, b - a).is_valid(), cleaned, None).cast(texts.type)
                 removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[words.first])
                 columns = [text if n == text_col else batch[n].slice(a, b - a) for n in names]
-                done.append(pa.RecordBatch.from_arrays(
-                    [*columns, pa.array(np.diff(words.first)), pa.array(removed)], [*names, "n_words", "n_removed"]))
-        return pa.Table.from_batches(done)
-
-    def at_home(df: DataFrame, col: str) -> DataFrame:
-        return df.withColumn("_home", F.coalesce(F.pmod(F.col(col).cast("long"), F.lit(parts)), F.lit(0)).cast("long"))
-
-    marks = scratch.table(texts.mapInArrow(anchors, ENTRIES).groupBy("part").applyInArrow(_split_settled(meet), ENTRIES), "anchors")
-    full = at_home(texts, "doc_id").groupBy("_home").cogroup(marks.groupBy("part")).applyInArrow(extend, ENTRIES)
-    repeats = scratch.table(full.groupBy("part").applyInArrow(_split_settled(settle), ENTRIES), "repeats")
-    return (at_home(kept, id_col).groupBy("_home").cogroup(repeats.groupBy("part"))
-            .applyInArrow(cut, extended(kept, n_words=LONG, n_removed=LONG)))
-
+                yield pa.RecordBatch.from_arrays(
+                    [*columns, pa.array(np.diff(words.first)), pa.array(removed)], [*names, "n_words", "n_removed"])
 
-ENTRY_SCHEMA = pa.schema([("part", pa.int64()), ("hashes", pa.binary()), ("ids", pa.binary()), ("places", pa.binary())])
+    repeats = repeats.select(F.col("row").alias(row), F.col("found").alias(found))
+    return kept.withColumn(row, key).join(repeats, row, "left").select(*names, found).mapInArrow(
+        cut, extended(kept, n_words=LONG, n_removed=LONG))

@@ -74,3 +74,15 @@ def test_remove_repeats_cuts_exactly_the_repeated_windows(spark, rows):
     assert {r.doc_id: (r.n_words, r.n_removed, words_of(r.text)) for r in result} == repeats(rows)
     before = {r[0]: r[1] for r in rows}
     assert all(r.text == before[r.doc_id] for r in result if not r.n_removed)
+
+
+def test_texts_without_ids_or_under_one_lose_only_their_own_repeats(spark):
+    passage, other = (" ".join(f"{c}{i}" for i in range(60)) for c in "pq")
+    rows = [(1, passage, "s"), (2, other, "s"), (None, f"a b {passage}", "s"), (None, f"{'x ' * 70}{other} end", "s"),
+            (7, f"{passage} c", "s"), (7, f"{other} d", "s"), (7, f"{other} d", "s"), (None, None, "s")]
+    table = documents(spark, rows).withColumnsRenamed({"part": "row", "n": "Found"})
+    got = remove_repeats(table).collect()
+    assert sorted(((r.doc_id, (r.text or "").strip(), r.n_removed) for r in got), key=repr) == sorted([
+        (1, passage, 0), (2, other, 0), (None, "a b", 60), (None, ("x " * 70 + "end"), 60), (7, "c", 60), (7, "d", 60), (7, "d", 60),
+        (None, "", 0)], key=repr)
+    assert got[0].row == "a" and got[0].Found == 1
