@@ -27,8 +27,11 @@ def _repeated_words(df: DataFrame) -> DataFrame:
 
     Only texts in which a window's hash recurs are looked at further: hash and
     place share one long there, so that sorting longs brings equal windows
-    together; the place takes as many bits as the text needs.
+    together.  The place takes as many bits as the text needs from the hash, so
+    neighbours are compared by their whole hashes, which their places lead to.
     """
+    place = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("_bits")) - 1
+
     def later(k: int) -> Column:
         return F.slice("_words", F.lit(k + 1), F.greatest(F.size("_words") - k, F.lit(0))).alias(f"later{k}")
 
@@ -38,13 +41,17 @@ def _repeated_words(df: DataFrame) -> DataFrame:
     def apart(k):
         return F.call_function("shiftright", k, F.col("_bits"))
 
+    def whole(k):
+        return F.get("_windows", k.bitwiseAND(place).cast("int"))
+
     def same(k, j):
-        return (apart(k) == apart(F.get("_marked", j - 1))) | (apart(k) == apart(F.get("_marked", j + 1)))
+        before, after = F.get("_marked", j - 1), F.get("_marked", j + 1)
+        return (((apart(k) == apart(before)) & (whole(k) == whole(before)))
+                | ((apart(k) == apart(after)) & (whole(k) == whole(after))))
 
     def reach(p, j):
         return F.least(F.lit(WINDOW), F.coalesce(F.get("_places", j + 1) - p, F.lit(WINDOW)))
 
-    place = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("_bits")) - 1
     n = F.greatest(F.size("_words") - (WINDOW - 1), F.lit(0))
     windows = F.transform(F.arrays_zip("_words", *map(later, range(1, WINDOW))), lambda w: F.xxhash64(w))
     return (df.withColumn("_windows", F.slice(windows, F.lit(1), n))
@@ -105,11 +112,20 @@ def apply_line_rules(docs: DataFrame, least_documents: int = 10, share: float =
 
     A null host is a host of its own.  Rows that repeat an id, or have
     none, keep a row each and lose only lines of their own text.
-    Existing columns of these names are replaced.
+    Existing columns of these names are replaced; all others stay, whatever their names.
     """
+    added = [*MEASURES, "base_failed", "words_left", "kept", "cleaned"]
+    own = docs.drop(*added)
+    names = {c: f"own{i}" for i, c in enumerate(own.columns)}
+    result = _judged(own.toDF(*names.values()), least_documents, share, least_words, *(names[c] for c in (id_col, host_col, text_col)))
+    return result.select(*[F.col(new).alias(old) for old, new in names.items()], *added)
+
+
+def _judged(docs: DataFrame, least_documents: int, share: float, least_words: int, id_col: str, host_col: str,
+            text_col: str) -> DataFrame:
     # Ids can be null or repeated; the hash keeps different texts apart, and as a column it spares the join the texts.
     hashed = docs.withColumn("_text", F.xxhash64(F.col(text_col).cast("string")))
-    measured = measure(hashed.drop("base_failed", "words_left", "kept", "cleaned"), text_col)
+    measured = measure(hashed, text_col)
     lines, common = common_lines(docs.withColumn("_id", F.col(id_col)), host_col, text_col, least_documents, share)
     gone = (lines.join(common, F.col("_host").eqNullSafe(F.col("_of")) & (F.col("line") == F.col("_line")), "left_semi")
             .groupBy("_host", "_id", "_document").agg(F.collect_set(F.struct("at", "words")).alias("_gone")))

@@ -27,6 +27,12 @@ def test_measures_agree_with_a_plain_count(spark):
     assert got == {r[0]: measured(r[1]) for r in rows}
 
 
+def test_places_in_long_texts_leave_hashes_whole(spark):
+    long = " ".join(map(str, range(4_500_000)))  # some shortened hashes are equal by chance
+    got = apply_line_rules(documents(spark, [(1, f"{long} a b c d e - a b c d e", "s")])).first()
+    assert (got.n_words, got.n_repeat_words) == (4_500_011, 10)
+
+
 def test_lines_that_a_source_repeats_go_and_copies_do_not_count(spark):
     body = "w{0}a w{0}b w{0}c w{0}d w{0}e w{0}f w{0}g w{0}h w{0}i w{0}j w{0}k"
     letters = "abcdefghijklmnopqrst"
