@@ -112,7 +112,7 @@ def objects_in_regions(objects: DataFrame, geom: str, regions: DataFrame, key: s
     left, right, low, high = (_row(F.col("__box")[c], size) for c in ("minx", "maxx", "miny", "maxy"))
     placed = placed.select("*", ((left == right) & (low == high)).alias("__small"), F.explode(F.sequence(left, right)).alias("cx"),
                            low.alias("__low"), high.alias("__high"))
-    placed = placed.withColumn("cy", F.explode(F.sequence("__low", "__high"))).drop("__box")
+    placed = scratch.table(placed.withColumn("cy", F.explode(F.sequence("__low", "__high"))).drop("__box"), "placed")
     met = placed.join(cells, ["cx", "cy"])
     certain = F.col("__small") & F.col("inside")
     met = scratch.table(met.select(
