@@ -36,11 +36,11 @@ from ..session import Scratch
 from .schemas import LONG, extended, free_name
 from .words import Words, hash_runs, slices, split_words, text_bytes, word_hashes
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 #: Text whose hashes make up a partition.
-PART_BYTES = 16 << 20
+PART_BYTES = 8 << 20
 #: Hashes that a task holds before it passes them on.
-HELD_ENTRIES = 2_000_000
+HELD_ENTRIES = 500_000
 #: A row with ``part`` from 0 on has hashes of many documents; one below 0 has places in document ``row``.
 ENTRIES = "part long, row long, hashes binary, ids binary, rows binary, places binary"
 ENTRY_SCHEMA = pa.schema([("part", pa.int64()), ("row", pa.int64()), *((c, pa.binary()) for c in ("hashes", "ids", "rows", "places"))])
