@@ -42,8 +42,9 @@ PART_BYTES = 8 << 20
 #: Hashes that a task holds before it passes them on.
 HELD_ENTRIES = 500_000
 #: A row with ``part`` from 0 on has hashes of many documents; one below 0 has places in document ``row``.
-ENTRIES = "part long, row long, hashes binary, ids binary, rows binary, places binary"
-ENTRY_SCHEMA = pa.schema([("part", pa.int64()), ("row", pa.int64()), *((c, pa.binary()) for c in ("hashes", "ids", "rows", "places"))])
+ENTRIES = "part long, row long, hashes binary, places binary, sizes binary, ids binary, rows binary"
+ENTRY_SCHEMA = pa.schema([("part", pa.int64()), ("row", pa.int64()),
+                          *((c, pa.binary()) for c in ("hashes", "places", "sizes", "ids", "rows"))])
 #: Stands for a null id, which counts as later than every other.
 NO_ID = np.iinfo(np.int64).max
 
@@ -75,11 +76,12 @@ class Entries:
         order = np.argsort(part, kind="stable")
         part, own = part[order], self[order]
         cuts = _cuts(part)
-        columns = [own.hashes, own.ids, own.rows, own.places]
         rows = []
         for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
-            # Neighbours often come from one document, so differences of ids are small.
-            packed = [x[a:b] if i in (0, 3) else np.diff(x[a:b], prepend=0) for i, x in enumerate(columns)]
+            # Neighbours come from one document, which is named once for all of them.
+            runs = _cuts(own.rows[a:b])
+            packed = (own.hashes[a:b], own.places[a:b], np.diff(runs).astype(np.uint32),
+                      np.diff(own.ids[a:b][runs[:-1]], prepend=0), own.rows[a:b][runs[:-1]])
             rows.append((int(part[a]), None, *map(planes, packed)))
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*rows), ENTRY_SCHEMA)], schema=ENTRY_SCHEMA)
@@ -87,9 +89,12 @@ class Entries:
     @classmethod
     def gather(cls, table: pa.Table, kind: type) -> Entries:
         """All entries of packed rows."""
-        rows = [(unplane(h, kind), np.cumsum(unplane(i, np.int64)), np.cumsum(unplane(r, np.int64)), unplane(p, np.int32))
-                for h, i, r, p in zip(*(table[c].to_pylist() for c in ("hashes", "ids", "rows", "places")))]
-        return cls(*(np.concatenate(x) for x in zip(*rows)))
+        found = []
+        for hashes, places, sizes, ids, rows in zip(*(table[c].to_pylist() for c in ENTRY_SCHEMA.names[2:])):
+            n = unplane(sizes, np.uint32)
+            found.append((unplane(hashes, kind), np.repeat(np.cumsum(unplane(ids, np.int64)), n),
+                          np.repeat(unplane(rows, np.int64), n), unplane(places, np.int32)))
+        return cls(*(np.concatenate(x) for x in zip(*found)))
 
 
 def _cuts(values: np.ndarray) -> np.ndarray:
@@ -110,8 +115,9 @@ def _found(entries: Entries, parts: int) -> Iterator[pa.RecordBatch]:
         own = row[cuts[:-1]]
         nothing = pa.nulls(len(own), pa.binary())
         yield pa.RecordBatch.from_arrays(
-            [pa.array(-1 - own % parts), pa.array(own), nothing, nothing, nothing,
-             pa.array([runs[a:b].astype("<i4").tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())], schema=ENTRY_SCHEMA)
+            [pa.array(-1 - own % parts), pa.array(own), nothing,
+             pa.array([runs[a:b].astype("<i4").tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()),
+             nothing, nothing, nothing], schema=ENTRY_SCHEMA)
 
 
 def _runs(lists: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
