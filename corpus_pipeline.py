@@ -54,12 +54,14 @@ def keep_one_of_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
     late = F.pmod(F.xxhash64("own_text"), F.lit(LATE)) + LATE
     keyed = _apart(docs).withColumns({"id": F.coalesce(F.col("own_doc_id").cast("long"), late), "copy": F.xxhash64("own_text")})
     found = near_duplicates(keyed.select("id", "own_text"), percent=80, id_col="id", text_col="own_text")
-    kept = Scratch(spark, "copies").table(found.where("kept").select(F.col("doc_id").alias("id")).distinct(), "kept")
+    scratch = Scratch(spark, "copies")
+    kept = scratch.table(found.where("kept").select(F.col("doc_id").alias("id")).distinct(), "kept")
     left = keyed.join(kept, "id", "left_semi")
-    # Only rows that repeat are shuffled whole.
-    again = keyed.groupBy("id", "copy").count().where("count > 1").select("id", "copy")
-    once = left.join(again, ["id", "copy"], "left_semi").dropDuplicates(["id", "copy"])
-    return _back(left.join(again, ["id", "copy"], "left_anti").unionByName(once), docs)
+    again = scratch.table(keyed.groupBy("id", "copy").count().where("count > 1").select("id", "copy"), "again")
+    if again.limit(1).count():  # rows repeat, and only these are compared whole
+        once = left.join(again, ["id", "copy"], "left_semi").dropDuplicates(["id", "copy"])
+        left = left.join(again, ["id", "copy"], "left_anti").unionByName(once)
+    return _back(left, docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
