@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 # 'yyyy-MM-dd HH:mm:ss.SSS' followed by a whole-hour UTC offset such as '+02'.
 SENSOR_TS_PATTERN = r"\A\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}[+-]\d{2}\z"
 SENSOR_TS_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSX"
+# 'yyyy-MM-ddTHH:mm:ssZ', in UTC.
+UTC_TS_PATTERN = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z\z"
 # A plain decimal number: optional sign, digits, optional fraction.
 DECIMAL_PATTERN = r"\A[+-]?\d+(\.\d+)?\z"
 
@@ -32,6 +34,12 @@ def sensor_timestamp(text: Column | str) -> Column:
                   F.try_to_timestamp(t, F.lit(SENSOR_TS_FORMAT)))
 
 
+def utc_timestamp(text: Column | str) -> Column:
+    """Text such as ``2026-03-01T09:30:00Z`` to a TIMESTAMP instant; NULL unless well formed."""
+    t = _c(text)
+    return F.when(t.rlike(UTC_TS_PATTERN), F.try_to_timestamp(t, F.lit("yyyy-MM-dd'T'HH:mm:ssX")))
+
+
 def decimal_value(text: Column | str) -> Column:
     """Plain decimal text to DOUBLE; '', 'NaN', 'n/a' and the like give NULL."""
     t = _c(text)

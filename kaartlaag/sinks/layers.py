@@ -72,10 +72,12 @@ def merge_descriptor(base: Mapping | None, specific: Mapping | None) -> dict:
 VERSIONS = "version string, at long, objects long, descriptor string"
 
 
-def _newest(spark: SparkSession, path: str) -> Row | None:
+def _newest(spark: SparkSession, path: str, back: int = 0) -> Row | None:
     if not path_exists(spark, f"{path}/_versions"):
         return None
-    return spark.read.schema(VERSIONS).json(f"{path}/_versions").orderBy(F.desc("at")).first()
+    lines = spark.read.schema(VERSIONS).json(f"{path}/_versions")
+    versions = lines.groupBy("version").agg(F.max_by(F.struct("at", "objects", "descriptor"), "at").alias("last"))
+    return versions.select("version", "last.*").orderBy(F.desc("at")).offset(back).first()
 
 
 def _write(rows: DataFrame, path: str, version: str, per_file: int = 0) -> int:
@@ -122,10 +124,13 @@ def append_layer(features: DataFrame, root: str, name: str) -> int:
     return added
 
 
-def read_layer(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A layer's objects, as its last import left them."""
+def read_layer(spark: SparkSession, root: str, name: str, back: int = 0) -> DataFrame:
+    """A layer's objects, as its last import left them, or as the import ``back`` times before it did."""
     path = f"{root.rstrip('/')}/{name}"
-    return spark.read.parquet(f"{path}/{_newest(spark, path).version}")
+    version = _newest(spark, path, back)
+    if version is None:
+        raise LookupError(f"{path} has no version {back} imports back")
+    return spark.read.parquet(f"{path}/{version.version}")
 
 
 def read_descriptor(spark: SparkSession, root: str, name: str) -> dict:

@@ -20,6 +20,7 @@ from ..operators.ranking import previous_in_order
 from ..plans import airq
 from ..functions import values as V
 from ..session import stream_dir, table_path
+from ..sinks.layers import read_layer, replace_layer
 
 LIVE_INTERVAL = "60 seconds"
 
@@ -218,6 +219,41 @@ def read_alerts(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(out).where(F.col("id").isNotNull()).select(*ALERT_COLUMNS)
 
 
+def outage_stream(stream: DataFrame, root: str, checkpoint: str, gap_hours: float = 6.0, available_now: bool = True):
+    """Keep the layer ``sensor_outages`` below ``root`` current: the periods in which a sensor is or was silent.
+
+    The state is one session per unbroken run of readings, so it grows with
+    the outages and not with the readings.  A reading joins the sessions that
+    it connects, however late it arrives, which shortens, splits or withdraws
+    the outage between them.  A sensor whose last session ended more than the
+    gap before the newest reading of all sensors is silent now: ``back_at`` is
+    NULL.  Readers see the previous result until a batch's own is complete.
+    """
+    readings = airq.typed_readings(stream).where(F.col("srv_ts").isNotNull())
+    run = F.session_window("srv_ts", f"{round(gap_hours * 3.6e9)} microseconds")
+    runs = readings.groupBy("sensorname", run).agg(F.min("srv_ts").alias("first"), F.max("srv_ts").alias("last_seen"))
+
+    def publish(batch: DataFrame, _epoch: int) -> None:
+        known = batch.select("sensorname", "first", "last_seen").persist()
+        replace_layer(outages_between(known, gap_hours), root, "sensor_outages")
+        known.unpersist()
+
+    w = runs.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=LIVE_INTERVAL)
+    q = w.start()
+    if available_now:
+        q.awaitTermination()
+    return q
+
+
+def outages_between(runs: DataFrame, gap_hours: float) -> DataFrame:
+    """The outages between runs of readings (``sensorname, first, last_seen``) and after each sensor's last run."""
+    following = Window.partitionBy("sensorname").orderBy("first")
+    ends = runs.select("sensorname", "last_seen", F.lead("first").over(following).alias("back_at"))
+    until = F.unix_micros(F.coalesce("back_at", runs.agg(F.max("last_seen")).scalar()))
+    return ends.withColumn("hours", (until - F.unix_micros("last_seen")) / F.lit(3.6e9)).where(F.col("hours") > gap_hours)
+
+
 # --- jobs over a tables folder ------------------------------------------------
 
 def _source(tables: str) -> str:
@@ -254,3 +290,10 @@ def run_sensor_alert_stream(spark: SparkSession, tables: str, threshold: float =
     alert_stream(stream_files(spark, _source(tables)), f"{base}/store", f"{base}/alerts",
                  f"{base}/checkpoint", threshold)
     return read_alerts(spark, f"{base}/alerts")
+
+
+def run_sensor_outage_stream(spark: SparkSession, tables: str, gap_hours: float = 6.0) -> DataFrame:
+    """Run the outage alarms over the readings and return the outages known so far."""
+    base = stream_dir(spark, f"sensor_outage_stream_{gap_hours}", _source(tables))
+    outage_stream(stream_files(spark, _source(tables)), base, f"{base}/checkpoint", gap_hours)
+    return read_layer(spark, base, "sensor_outages")

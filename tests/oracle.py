@@ -8,7 +8,8 @@ import os
 import duckdb
 
 TABLES = ["towns", "streets", "addresses", "units", "unit_purposes", "unit_buildings", "buildings",
-          "moorings", "regions", "parking_rows", "road_segments", "air_readings"]
+          "moorings", "regions", "parking_rows", "road_segments", "air_readings", "register_messages",
+          "garage_states"]
 
 
 def duck(folder: str, sql: str):

@@ -121,3 +121,35 @@ def test_a_replaced_file_is_read_again_and_an_added_one_goes_on(spark, small, sc
     assert same()
     readings.where("id % 3 = 0").coalesce(1).write.mode("overwrite").parquet(table)
     assert same()
+
+
+def test_outages_follow_what_has_arrived(spark, scratch):
+    # Readings made up for this test; each step arrives after the one before.
+    def at(hour, day=1):
+        return f"2026-03-{day:02d} {hour:02d}:00:00.000+00"
+
+    steps = [
+        [(1, "s", at(0), "1"), (2, "t", at(0), "1"), (3, "t", at(6), "1")],
+        [(4, "t", at(12), "1"), (5, "t", at(20), "1")],                       # s has been silent for 20 hours
+        [(6, "s", at(18), "1"), (7, None, at(1), "1"), (8, "s", "", "1")],      # s is back
+        [(9, "s", at(9), "1"), (1, "s", at(0), "1")],                          # late: splits the outage
+        [(10, "s", at(5), "1"), (11, "s", at(13), "1"), (12, "t", at(16), "1")],  # later still: withdraws it
+    ]
+    seen, open_alarms = [], []
+    for i, rows in enumerate(steps):
+        _readings(spark, rows).coalesce(1).write.parquet(f"{scratch}/in/part{i}")
+        seen += rows
+        L.outage_stream(L.stream_files(spark, _files(f"{scratch}/in")), f"{scratch}/out", f"{scratch}/ck")
+        got = L.read_layer(spark, f"{scratch}/out", "sensor_outages")
+        assert rows_of(got) == rows_of(A.sensor_outages(_readings(spark, seen)))
+        open_alarms.append(sorted((r.sensorname or "") for r in got.collect() if r.back_at is None))
+    assert open_alarms == [[], ["s"], [""], [""], [""]]
+    assert [r.sensorname for r in got.collect()] == [None]
+
+
+def test_outage_stream_equals_batch_outages(spark, small, scratch):
+    raw = _split(spark, small, f"{scratch}/in")
+    L.outage_stream(L.stream_files(spark, _files(f"{scratch}/in"), max_files_per_trigger=1), f"{scratch}/out",
+                    f"{scratch}/ck", gap_hours=2)
+    expected = rows_of(A.sensor_outages(raw, 2))
+    assert expected and rows_of(L.read_layer(spark, f"{scratch}/out", "sensor_outages")) == expected
