@@ -55,8 +55,9 @@ def keep_one_of_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
     keyed = _apart(docs).withColumns({"id": F.coalesce(F.col("own_doc_id").cast("long"), late), "copy": F.xxhash64("own_text")})
     found = near_duplicates(keyed.select("id", "own_text"), percent=80, id_col="id", text_col="own_text")
     scratch = Scratch(spark, "copies")
-    kept = scratch.table(found.where("kept").select(F.col("doc_id").alias("id")).distinct(), "kept")
-    left = keyed.join(kept, "id", "left_semi")
+    # Far fewer documents go than stay, so their ids are the side that may be small enough to broadcast.
+    gone = found.groupBy(F.col("doc_id").alias("id")).agg(F.max("kept").alias("stays")).where("not stays").select("id")
+    left = keyed.join(scratch.table(gone, "gone"), "id", "left_anti")
     again = scratch.table(keyed.groupBy("id", "copy").count().where("count > 1").select("id", "copy"), "again")
     if again.limit(1).count():  # rows repeat, and only these are compared whole
         once = left.join(again, ["id", "copy"], "left_semi").dropDuplicates(["id", "copy"])
