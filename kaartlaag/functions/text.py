@@ -30,3 +30,18 @@ def fold_name(name: Column) -> Column:
     one step of name matching that runs in Python.
     """
     return _fold(name)
+
+
+def letters_and_digits(s: str) -> str:
+    """A text without case, accents, white space and punctuation."""
+    return "".join(ch for ch in unicodedata.normalize("NFKD", s).lower() if ch.isalpha() or ch.isdecimal())
+
+
+@F.pandas_udf(T.StringType())
+def _bare(s: pd.Series) -> pd.Series:
+    return s.map(lambda v: None if v is None else letters_and_digits(v))
+
+
+def bare_text(text: Column) -> Column:
+    """Column form of :func:`letters_and_digits`, evaluated in Arrow batches."""
+    return _bare(text)
