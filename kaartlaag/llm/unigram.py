@@ -1,4 +1,4 @@
-"""Count the tokens of texts under a unigram vocabulary.
+"""Fit the scores of a unigram vocabulary to a corpus, and count the tokens of texts under it.
 
 The best way to cut a word into pieces is the one with the highest sum of
 piece scores.  Its forward scores depend on the characters read so far only,
@@ -13,7 +13,9 @@ import math
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from ..session import Scratch
 from .schemas import LONG, extended
 from .words import slices, split_words, text_bytes
 
@@ -70,6 +72,60 @@ def count_pieces(words: list[str], table: dict, unknown: float) -> np.ndarray:
     return result
 
 
+def expected_pieces(words: list[str], times: list[int], table: dict, unknown: float) -> dict[str, float]:
+    """How often each piece occurs over all ways to cut the words, each way weighted by its probability."""
+    found: dict[str, float] = {}
+    for word, n in zip(words, times):
+        before = [0.0]  # log probability of each beginning, over all ways to cut it
+        last: list[list[tuple[int, float]]] = [[]]  # for each end: where the last piece can begin, and its probability there
+        for end in range(len(word)):
+            ways = [(end, before[end] + unknown)]
+            node, at = table, end
+            while at >= 0 and (node := node.get(word[at])) is not None:
+                if "" in node:
+                    ways.append((at, before[at] + node[""]))
+                at -= 1
+            top = max(score for _, score in ways)
+            shares = [(at, math.exp(score - top)) for at, score in ways]
+            total = sum(share for _, share in shares)
+            before.append(top + math.log(total))
+            last.append([(at, share / total) for at, share in shares])
+        reached = [0.0] * len(word) + [float(n)]  # how often a piece ends here
+        for end in range(len(word), 0, -1):
+            for i, (at, share) in enumerate(last[end]):
+                part = reached[end] * share
+                reached[at] += part
+                if i:  # the first way is the unknown character
+                    found[word[at:end]] = found.get(word[at:end], 0.0) + part
+    return found
+
+
+def fit_scores(docs: DataFrame, scores: dict[str, float], rounds: int = 2, text_col: str = "text") -> dict[str, float]:
+    """Log probabilities of a vocabulary's pieces in a corpus, by expectation-maximisation from the given scores.
+
+    Every round cuts all distinct words of all texts in every way and counts
+    the pieces, as often as a word occurs.  Only the sum for each piece
+    comes back, at most as many as the vocabulary has.  Each piece gets a tenth of an
+    occurrence on top, so that none becomes impossible; without any words the scores stay as they are.
+    """
+    text = F.col(text_col).cast("string")
+    words = (docs.select(F.explode(F.split(text, r"[ \x09-\x0D]+")).alias("word")).where("word <> ''")
+             .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
+    words = Scratch(docs.sparkSession, "unigram").table(words, "words")
+    for _ in range(rounds):
+        def pieces(batches, scores=scores):
+            table, unknown = piece_table(scores), min(scores.values(), default=0.0) - 10
+            for batch in batches:
+                found = expected_pieces([SPACE + w for w in batch["word"].to_pylist()], batch["n"].to_pylist(), table, unknown)
+                yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.float64())], ["piece", "n"])
+
+        counts = dict(map(tuple, words.mapInArrow(pieces, "piece string, n double").groupBy("piece").agg(F.sum("n")).collect()))
+        if counts:
+            total = math.log(sum(counts.values()) + 0.1 * len(scores))
+            scores = {piece: math.log(counts.get(piece, 0.0) + 0.1) - total for piece in scores}
+    return scores
+
+
 def count_tokens(docs: DataFrame, scores: dict[str, float], text_col: str = "text") -> DataFrame:
     """Add ``n_tokens`` and ``n_words`` to every row; null and texts of white space have 0 of both.
 

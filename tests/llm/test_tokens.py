@@ -1,5 +1,7 @@
 import hashlib
+import math
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -11,7 +13,7 @@ from kaartlaag.llm.encoding import tokenizer_file
 from kaartlaag.llm.packing import pack, sum_of_squares, token_pieces
 from kaartlaag.llm.queries import definition, run_byte_bpe
 from kaartlaag.llm.token_files import EliasFano, read_tokens, write_tokens
-from kaartlaag.llm.unigram import SPACE, count_tokens, rank_scores
+from kaartlaag.llm.unigram import SPACE, count_tokens, fit_scores, rank_scores
 
 from .texts import documents, made_up, words_of
 
@@ -107,3 +109,37 @@ def test_token_counts_agree_with_a_unigram_model(spark):
         assert row.n_words == len(words)
         if all(set(w) <= known for w in words):  # the library joins unknown characters into one token
             assert row.n_tokens == sum(len(model.encode(SPACE + w).ids) for w in words)
+
+
+def test_scores_agree_with_trying_every_way_to_cut(spark):
+    texts = ["abab ba", "ab\tabcab  b", None, "", "a?b abab"]
+    first = rank_scores([SPACE, "a", "b", "ab", SPACE + "a", "ba", "never", "c"])
+    docs = spark.createDataFrame([(t, 1) for t in texts], "text string, n int")
+
+    def cuts(word):
+        if not word:
+            yield []
+        for k in range(1, len(word) + 1):
+            yield from ([word[:k], *rest] for rest in cuts(word[k:]))
+
+    expected = first
+    for _ in range(2):
+        counts, unknown = Counter(), min(expected.values()) - 10
+        for word in (SPACE + w for t in texts for w in words_of(t)):
+            # A single character may also be read as unknown, beside its own piece.
+            ways = []
+            for cut in cuts(word):
+                options = [[]]
+                for piece in cut:
+                    own = [(piece, expected[p]) for p in [piece] if p in expected] + [(None, unknown)] * (len(piece) == 1)
+                    options = [[*o, x] for o in options for x in own]
+                ways += options
+            weights = [math.exp(sum(score for _, score in way)) for way in ways]
+            for way, weight in zip(ways, weights):
+                for piece, _ in way:
+                    if piece:
+                        counts[piece] += weight / sum(weights)
+        total = sum(counts.values()) + 0.1 * len(expected)
+        expected = {p: math.log((counts[p] + 0.1) / total) for p in expected}
+    assert fit_scores(docs, first, rounds=2) == {p: pytest.approx(x) for p, x in expected.items()}
+    assert fit_scores(docs.where("false"), first) == first
