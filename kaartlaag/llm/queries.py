@@ -18,7 +18,7 @@ from .near_duplicates import near_duplicates
 from .packing import pack, token_pieces
 from .repeats import remove_repeats
 from .token_files import read_tokens, write_tokens
-from .unigram import count_tokens, fit_scores, rank_scores
+from .unigram import count_tokens, rank_scores
 from .url_rules import SiteRule, judge_urls
 from .vector_search import top_inner_products
 
@@ -98,13 +98,12 @@ def run_packing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_token_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Tokens of every document under a unigram vocabulary with scores of this corpus."""
+    """Tokens of every document under a unigram vocabulary, scored by rank; ``fit_scores`` would fit the scores to the corpus."""
     from sentencepiece import SentencePieceProcessor
     model = SentencePieceProcessor(model_file=tokenizer_file("piece_bpe_32k.model"))
     ids = (i for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i)))
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    scores = fit_scores(docs, rank_scores([model.id_to_piece(i) for i in ids]))
-    return count_tokens(docs, scores).drop("text")
+    scores = rank_scores([model.id_to_piece(i) for i in ids])
+    return count_tokens(read_table(spark, folder, "documents").select("doc_id", "text"), scores).drop("text")
 
 
 def run_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -112,6 +112,8 @@ def fit_scores(docs: DataFrame, scores: dict[str, float], rounds: int = 2, text_
     words = (docs.select(F.explode(F.split(text, r"[ \x09-\x0D]+")).alias("word")).where("word <> ''")
              .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
     words = Scratch(docs.sparkSession, "unigram").table(words, "words")
+    # Few bytes, but much work: a fixed number of tasks isn't merged into fewer.
+    words = words.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "word")
     for _ in range(rounds):
         def pieces(batches, scores=scores):
             table, unknown = piece_table(scores), min(scores.values(), default=0.0) - 10
