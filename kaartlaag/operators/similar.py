@@ -36,6 +36,7 @@ def similar_texts(left: DataFrame, right: DataFrame, within: str, text: str, edi
               .where(F.col("__at") + end - start <= own)
               .select(within, text, "__length", "__i", F.col(text).substr(F.col("__at") + 1, end - start).alias("__segment"))
               .distinct())
-    met = wanted.join(known, [within, "__length", "__i", "__segment"]).select(within, text, "other").distinct()
+    # Segments take many times the room of the texts that they are cut from: too much to broadcast.
+    met = wanted.join(known.hint("merge"), [within, "__length", "__i", "__segment"]).select(within, text, "other").distinct()
     distance = F.levenshtein(text, "other", edits)
     return met.withColumn("edits", distance).where("edits >= 0")

@@ -20,6 +20,17 @@ def _split(df: DataFrame, line: Column, postcode: Column, town: Column) -> DataF
         F.filter(places, lambda p: p.isNotNull()).alias("places"))
 
 
+def _lines(known: DataFrame) -> DataFrame:
+    """Addresses that read the same in a place, as one row: ``place, other, tail, again, matches, identificatie``.
+
+    An id with several lines in places of a kind stays apart in ``again``, so that a request counts it once.
+    """
+    kind = F.substring("place", 1, 1)
+    again = known.groupBy("identificatie", kind).count().where("count > 1").select(F.struct("identificatie").alias("again")).distinct()
+    marked = known.join(again, known["identificatie"].eqNullSafe(again["again"]["identificatie"]), "left")
+    return marked.groupBy("place", "other", "tail", "again").agg(F.count(F.lit(1)).alias("matches"), F.min("identificatie").alias("identificatie"))
+
+
 def match_addresses(requests: DataFrame, addresses: DataFrame, streets: DataFrame, towns: DataFrame, scratch: Scratch,
                     edits: int = 2) -> DataFrame:
     """The address that each request means: ``bericht_id, matches, identificatie, edits``.
@@ -34,17 +45,22 @@ def match_addresses(requests: DataFrame, addresses: DataFrame, streets: DataFram
     street = streets.join(towns, streets["gerelateerdewoonplaats"] == towns["identificatie"], "left").select(
         streets["identificatie"].alias("gerelateerdeopenbareruimte"), "openbareruimtenaam", "woonplaatsnaam")
     line = F.concat_ws(" ", "openbareruimtenaam", F.col("huisnummer").cast("string"), "huisletter", "huisnummertoevoeging")
-    known = _split(addresses.join(street, "gerelateerdeopenbareruimte"), line, F.col("postcode"), F.col("woonplaatsnaam"))
-    known = scratch.table(known.select("identificatie", F.col("head").alias("other"), "tail", F.col("postcode_norm").alias("known_postcode"),
-                                       F.explode("places").alias("place")), "known")
+    # Files of addresses are many times smaller than their rows, so these joins are merged rather than broadcast.
+    known = _split(addresses.join(street.hint("merge"), "gerelateerdeopenbareruimte"), line, F.col("postcode"), F.col("woonplaatsnaam"))
+    known = known.select("identificatie", F.col("head").alias("other"), "tail", F.explode("places").alias("place")).distinct()
+    known = scratch.table(_lines(scratch.table(known, "known")), "lines")
     asked = _split(requests.select("bericht_id", "adresregel", "postcode", "plaats"), F.col("adresregel"), F.col("postcode"), F.col("plaats"))
-    asked = scratch.table(asked.select("bericht_id", "head", "tail", "postcode_norm", F.explode("places").alias("place")), "asked")
+    asked = scratch.table(asked.select("bericht_id", "head", "tail", F.explode("places").alias("place")), "asked")
 
     alike = similar_texts(asked.select("place", "head"), known.select("place", F.col("other").alias("head")), "place", "head", edits)
-    met = asked.join(alike, ["place", "head"]).join(known, ["place", "other", "tail"])
-    elsewhere = ~F.coalesce((F.col("postcode_norm") != "") & (F.col("postcode_norm") == F.col("known_postcode")), F.lit(False))
-    found = (met.select("bericht_id", "edits", elsewhere.alias("elsewhere"), "identificatie").distinct()
-             .groupBy("bericht_id", "edits", "elsewhere").agg(F.count(F.lit(1)).alias("matches"), F.min("identificatie").alias("identificatie"))
+    met = asked.join(alike.hint("merge"), ["place", "head"]).join(known.hint("merge"), ["place", "other", "tail"])
+    # An address with the request's postcode is found by it, whether or not the town leads there too.
+    elsewhere = F.col("place").startswith("t:")
+    best = ["bericht_id", "edits", "elsewhere"]
+    found = (met.select("bericht_id", "edits", elsewhere.alias("elsewhere"), "place", "other", "tail", "again", "matches", "identificatie").distinct()
+             .groupBy(*best, "again").agg(F.sum("matches").alias("matches"), F.min("identificatie").alias("identificatie"))
+             .groupBy(*best).agg(F.sum(F.when(F.col("again").isNull(), F.col("matches")).otherwise(1)).alias("matches"),
+                                 F.min("identificatie").alias("identificatie"))
              .groupBy("bericht_id").agg(F.min(F.struct("edits", "elsewhere", "matches", "identificatie")).alias("best")))
     return requests.select("bericht_id").join(found, "bericht_id", "left").select(
         "bericht_id", F.coalesce("best.matches", F.lit(0)).alias("matches"), "best.identificatie", "best.edits")

@@ -87,3 +87,22 @@ def test_odd_requests(spark):
     assert [tuple(r)[1:] for r in got.orderBy("bericht_id").collect()] == [
         (2, "1", 1), (1, "2", 0), (1, "3", 0), nothing, nothing, nothing, (1, "5", 1), nothing]
     assert match_addresses(requests, addresses.where("false"), streets, towns, Scratch(spark, "test")).where("matches > 0").count() == 0
+
+
+def test_addresses_and_requests_that_read_the_same(spark):
+    # Addresses and requests made up for this test; address 7 has two lines that a request may mean.
+    towns = spark.createDataFrame([("t", "Ede")], "identificatie string, woonplaatsnaam string")
+    streets = spark.createDataFrame([("s", "Dorpsweg", "t"), ("q", "Dorpswal", "t")],
+                                    "identificatie string, openbareruimtenaam string, gerelateerdewoonplaats string")
+    addresses = spark.createDataFrame([(str(1000 + i), 4, None, None, "1000AA" if i % 2 else None, "s") for i in range(300)] + [
+        ("7", 5, None, None, None, "s"), ("7", 5, None, None, None, "q"), ("8", 5, None, None, None, "q")],
+        "identificatie string, huisnummer int, huisletter string, huisnummertoevoeging string, postcode string, gerelateerdeopenbareruimte string")
+    asked = [("Dorpsweg 4", None, "Ede"), ("Dorpsweg 4", "1000 aa", "Ede"), ("Dorpswe 5", None, "Ede"), ("Dorpswxx 5", None, "Ede")]
+    requests = spark.createDataFrame([(i, *asked[i % 4]) for i in range(400)], "bericht_id long, adresregel string, postcode string, plaats string")
+    scratch = Scratch(spark, "test")
+    got = match_addresses(requests, addresses, streets, towns, scratch)
+    expected = [(300, "1000", 0), (150, "1001", 0), (1, "7", 1), (2, "7", 2)]
+    assert [tuple(r)[1:] for r in got.orderBy("bericht_id").collect()] == expected * 100
+    # Equal lines meet a request as one row, and no side of a join passes through the driver.
+    assert spark.read.parquet(f"{scratch.root}/lines").where("tail = '4'").count() == 2
+    assert "BroadcastHashJoin" not in got._jdf.queryExecution().executedPlan().toString()
