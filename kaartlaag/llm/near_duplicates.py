@@ -10,8 +10,10 @@ only the number of leading zeros and a few bits after them: 16 bits.
 3. Inside a group, pairs whose estimated similarity comes near the limit are
    compared on their full sets.  Linked documents form components.
 
-Groups are compared in blocks of bounded size, and a block reports for each
-document only one label, never its pairs.
+Groups are compared in blocks of bounded size.  A block reports one label for
+each of its documents, never its pairs, and two blocks report only how those
+labels hang together: the edges grow with the documents of a group, not with
+their square.
 """
 
 from __future__ import annotations
@@ -121,8 +123,13 @@ def _labels(near: np.ndarray) -> np.ndarray:
         label = new
 
 
-def _edges(ids: np.ndarray, label: np.ndarray) -> pa.RecordBatch:
-    other = label != np.arange(len(ids))
+def _edges(ids: np.ndarray, own: np.ndarray, inner: np.ndarray, label: np.ndarray) -> pa.RecordBatch:
+    """An edge from each row to its label; of two blocks, only from the rows that stand for others of their block.
+
+    ``inner`` has the labels by links inside the blocks alone, which each block reports when it is compared with itself.
+    """
+    every = np.arange(len(ids))
+    other = (label != every) & ((inner == every) | (own == own[0]).all())
     return pa.RecordBatch.from_arrays([pa.array(ids[other]), pa.array(ids[label[other]])], ["src", "dst"])
 
 
@@ -131,12 +138,14 @@ def _neighbours(batches):
     for batch in batches:
         for members in batch["members"]:
             rows = members.values
-            ids = rows.field("doc_id").to_numpy()
+            rows = rows.take(np.argsort(rows.field("doc_id").to_numpy()))
+            ids, own = rows.field("doc_id").to_numpy(), rows.field("_own").to_numpy()
             bands = rows.field("bands").flatten().to_numpy().reshape(len(ids), -1)
             common = np.zeros((len(ids), len(ids)), np.uint8)
             for column in bands.T:
                 common += column[:, None] == column
-            yield _edges(ids, _labels(common >= COMMON_BANDS))
+            near = common >= COMMON_BANDS
+            yield _edges(ids, own, _labels(near & (own[:, None] == own)), _labels(near))
 
 
 def _links(percent: int):
@@ -145,14 +154,20 @@ def _links(percent: int):
         for batch in batches:
             for members in batch["members"]:
                 rows = members.values
-                ids = rows.field("doc_id").to_numpy()
+                rows = rows.take(np.argsort(rows.field("doc_id").to_numpy()))
+                ids, own = rows.field("doc_id").to_numpy(), rows.field("_own").to_numpy()
                 sets = [np.frombuffer(x, np.uint64) for x in rows.field("shingles").to_pylist()]
-                yield _edges(ids, link_sets(sets, percent))
+                yield _edges(ids, own, *link_blocks(sets, percent, own))
     return run
 
 
 def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set the first one that links lead to; a link is a Jaccard similarity of ``percent`` or more."""
+    return link_blocks(sets, percent, np.zeros(len(sets), int))[1]
+
+
+def link_blocks(sets: list[np.ndarray], percent: int, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each set the first one that links lead to: by links inside its block ``own`` alone, and by all links."""
     size = np.array([len(s) for s in sets])
     every = np.concatenate(sets)
     sketch = registers(every, np.concatenate([[0], np.cumsum(size)]))
@@ -167,15 +182,22 @@ def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     label = np.arange(len(sets))
     limit = percent / 100
     slack = SLACK * np.sqrt(limit * (1 - limit) / np.minimum(size, BUCKETS))
-    for i in range(len(sets) - 1):
-        rest = np.arange(i + 1, len(sets))
+
+    def link(i: int, rest: np.ndarray) -> None:
         rest = rest[label[rest] != label[i]]
         rest = rest[estimate((sketch[rest] == sketch[i]).sum(axis=1)) >= limit - np.maximum(slack[rest], slack[i])]
         common = np.bitwise_count(bits[rest] & bits[i]).sum(axis=1, dtype=np.int64)
         for j in rest[100 * common >= percent * (size[rest] + size[i] - common)].tolist():
             low, high = sorted((label[i], label[j]))
             label[label == high] = low
-    return label
+
+    for i in range(len(sets) - 1):
+        link(i, i + 1 + np.flatnonzero(own[i + 1:] == own[i]))
+    inner = label.copy()
+    if (own != own[0]).any():
+        for i in range(len(sets) - 1):
+            link(i, i + 1 + np.flatnonzero(own[i + 1:] != own[i]))
+    return inner, label
 
 
 def _blocks(rows: DataFrame, key: str, blocks: Column, *fields: str) -> DataFrame:
@@ -183,7 +205,7 @@ def _blocks(rows: DataFrame, key: str, blocks: Column, *fields: str) -> DataFram
     dealt = (rows.withColumn("_blocks", blocks.cast("int")).withColumn("_own", F.pmod(F.xxhash64("doc_id"), F.col("_blocks")).cast("int"))
              .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))))
     return (dealt.groupBy(key, F.least("_own", "_other").alias("i"), F.greatest("_own", "_other").alias("j"))
-            .agg(F.collect_list(F.struct("doc_id", *fields)).alias("members")).where(F.size("members") > 1).select("members"))
+            .agg(F.collect_list(F.struct("doc_id", "_own", *fields)).alias("members")).where(F.size("members") > 1).select("members"))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -212,7 +234,9 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     banded = sets.select("doc_id", F.posexplode("bands").alias("band", "value")).select("doc_id", F.xxhash64("band", "value").alias("bucket"))
     full = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     crowded = banded.join(full, "bucket").join(sets.select("doc_id", "bands"), "doc_id")
-    near = _blocks(crowded, "bucket", F.ceil(F.col("n") / BLOCK_DOCUMENTS), "bands").mapInArrow(_neighbours, "src long, dst long")
+    # With powers of two a document has the same companions in buckets of similar size, and so mostly the same label.
+    blocks = F.pow(F.lit(2), F.ceil(F.log2(F.greatest(F.col("n") / BLOCK_DOCUMENTS, F.lit(1)))))
+    near = _blocks(crowded, "bucket", blocks, "bands").mapInArrow(_neighbours, "src long, dst long")
     near = scratch.table(near.distinct(), "neighbours")
     ends = near.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
     groups = connected_components(ends, near).select(F.col("id").alias("doc_id"), F.col("component").alias("group"))

@@ -3,6 +3,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from kaartlaag.llm import near_duplicates as near
 from kaartlaag.llm.near_duplicates import BUCKETS, link_sets, near_duplicates
 from kaartlaag.llm.repeats import remove_repeats
 
@@ -48,6 +49,20 @@ def test_repeated_and_null_ids_keep_a_row_each(spark):
     assert sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in got) == [(0, 0, True), (1, 1, True), (1, 1, True)]
 
 
+def test_edges_grow_with_the_documents_of_a_group(spark, monkeypatch):
+    # Near copies made up for this test: each has one word of its own among 120, at one of 60 places; two chains go through blocks.
+    words = [f"w{i}" for i in range(120)]
+    rows = [(i * 7 % 601, " ".join([*words[:i % 60], f"own{i}", *words[i % 60 + 1:]]), "s") for i in range(600)]
+    rows += [(1000 + i, text, "s") for i, text, _ in chained()]
+    monkeypatch.setattr(near, "BLOCK_DOCUMENTS", 16)
+    monkeypatch.setattr(near, "BLOCK_SHINGLES", 1 << 11)
+    edges, grouped = [], near.connected_components
+    monkeypatch.setattr(near, "connected_components", lambda ids, links: edges.append(links.count()) or grouped(ids, links))
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(documents(spark, rows)).collect()}
+    assert got == components(rows)
+    assert len(edges) == 2 and max(edges) < BUCKETS // near.BAND * len(rows)  # one for each band
+
+
 def test_similar_sets_with_few_equal_registers_are_linked():
     buckets = np.arange(BUCKETS, dtype=np.uint64) << np.uint64(57)
     one = np.sort((buckets[:, None] + (np.arange(10, 20, dtype=np.uint64) << np.uint64(50))).ravel())
