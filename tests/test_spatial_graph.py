@@ -131,3 +131,27 @@ def test_nearest_when_all_candidates_are_far_away(spark):
         name = next(r.name for r in got if r.k == k)
         assert math.dist(unit(lon, lat), spots[name]) <= best + 1e-12
     assert len(got) == len(q)
+
+
+def test_stacked_footprints_are_not_compared_in_pairs(spark, monkeypatch):
+    from kaartlaag.operators import spatial
+    # Two stacks of overlapping squares that touch in one point, and a square with a courtyard around another one.
+    def square(x, y, size):
+        return f"({x} {y}, {x + size} {y}, {x + size} {y + size}, {x} {y + size}, {x} {y})"
+
+    rows = [(f"a{i:03}", f"POLYGON ({square(1000 + i / 32, 1000, 20 - i / 32)})") for i in range(200)]
+    rows += [(f"b{i:03}", f"POLYGON ({square(1020, 1020, 10 + i / 32)})") for i in range(200)]
+    rows += [("c", f"POLYGON ({square(2000, 2000, 64)}, {square(2010, 2010, 40)})"), ("d", f"POLYGON ({square(2020, 2020, 16)})")]
+    compared, pairs = [], spatial.intersecting_pairs
+
+    def counted(*args, **kwargs):
+        found = pairs(*args, **kwargs)
+        compared.append(found.count())
+        return found
+
+    monkeypatch.setattr(spatial, "intersecting_pairs", counted)
+    got = RR.building_blocks(spark.createDataFrame(rows, "identificatie string, geovlak string"))
+    assert {(r.identificatie, r.block, r.size) for r in got.collect()} == {
+        *((i, "a000", 400) for i, _ in rows[:400]), ("c", "c", 1), ("d", "d", 1)}
+    # Compared in pairs, the stacks have 39,800 and more.
+    assert sum(compared) < 10 * len(rows)
