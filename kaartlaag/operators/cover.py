@@ -111,15 +111,15 @@ def objects_in_regions(objects: DataFrame, geom: str, regions: DataFrame, key: s
     placed = objects.withColumn("__box", G.bbox(F.col(geom))).where(F.col("__box").isNotNull())
     left, right, low, high = (_row(F.col("__box")[c], size) for c in ("minx", "maxx", "miny", "maxy"))
     placed = placed.select("*", ((left == right) & (low == high)).alias("__small"), F.explode(F.sequence(left, right)).alias("cx"),
-                           low.alias("__low"), high.alias("__high"))
-    placed = scratch.table(placed.withColumn("cy", F.explode(F.sequence("__low", "__high"))).drop("__box"), "placed")
+                           F.sequence(low, high).alias("__rows"))
+    placed = scratch.table(placed.withColumn("cy", F.explode("__rows")).drop("__box", "__rows"), "placed")
     met = placed.join(cells, ["cx", "cy"])
     certain = F.col("__small") & F.col("inside")
     met = scratch.table(met.select(
-        *names, key, "part", certain.alias("__certain"), F.when(~certain, F.col(geom)).alias(geom), "__low", "__high"), "met")
+        *names, key, "part", "cy", certain.alias("__certain"), F.when(~certain, F.col(geom)).alias(geom)), "met")
 
-    unsure = met.where("not __certain").distinct().withColumn("cy", F.explode(F.sequence("__low", "__high")))
-    close = unsure.join(rows, [key, "part", "cy"]).where(_meets_row(F.col(geom), F.col("edges"), F.col("cy"), size))
+    # A shared point lies in a cell of both, so the edges in that cell's row tell; no geometry is gathered or compared as a key.
+    close = met.where("not __certain").join(rows, [key, "part", "cy"]).where(_meets_row(F.col(geom), F.col("edges"), F.col("cy"), size))
 
     # What is left: a region that lies wholly inside an object.
     corners = rows.groupBy(key, "part").agg(F.min(F.col("edges")[0]).alias("e")).select(

@@ -115,3 +115,13 @@ def test_units_far_from_sensors(spark):
     assert got == {1: (3, 1, 1 / 3), 2: (0, 0, None)}
     alone = {r.gid: tuple(r)[2:] for r in units_far_from_sensors(units, regions, sites.where("site_id = 3")).collect()}
     assert alone == {1: (3, 3, 1.0), 2: (0, 0, None)}
+
+
+def test_geometry_is_never_grouped_by(spark):
+    wkt = "POLYGON ((0 0, 30 0, 30 30, 0 30, 0 0))"
+    shapes = G.with_wkt_geometry(spark.createDataFrame([(1, wkt), (2, wkt)], "id long, wkt string"), "wkt", "shape", 28992).drop("wkt")
+    found = objects_in_regions(shapes, "shape", shapes.select(F.col("id").alias("gid"), "shape"), "gid", "shape", 10.0)
+    assert sorted(map(tuple, found.collect())) == [(1, 1), (1, 2), (2, 1), (2, 2)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line.split("], [")[0] for line in plan.splitlines() if "Aggregate [" in line]
+    assert grouped and not [g for g in grouped if "shape" in g]
