@@ -107,3 +107,13 @@ def test_one_whole_row_per_key_in_the_given_order(spark):
     rows = spark.createDataFrame([(1, 2, "a"), (1, 1, "b"), (1, 1, "c"), (None, None, "d")], "k int, n int, s string")
     assert rows_of(distinct_on(rows, ["k"])) == rows_of(rows.where("s in ('b', 'd')"))
     assert rows_of(distinct_on(rows, ["k"], [-F.col("n")])) == rows_of(rows.where("s in ('a', 'd')"))
+
+
+def test_objects_in_small_files_are_returned_without_opening_each(spark, scratch):
+    objects = spark.range(1000).select("id", F.concat(F.lit("n"), "id").alias("title"), F.lit(4.5).alias("lon"), F.lit(52.5).alias("lat"))
+    got = L.publish_layer(objects, scratch, "demo", per_file=10)
+    layer = L.read_layer(spark, scratch, "demo")
+    assert len(layer.inputFiles()) == 100 and len(got.inputFiles()) < 10
+    assert rows_of(got) == rows_of(objects)
+    assert layer.count() == layer.select("object_id").distinct().count() == L.count_objects(spark, scratch, "demo") == 1000
+    assert {r[0] for r in layer.groupBy(F.input_file_name()).count().select("count").collect()} == {10}
