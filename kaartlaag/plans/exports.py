@@ -82,16 +82,13 @@ def geojson_export(spark: SparkSession, tables: str, out: str | None = None, bat
                    ) -> DataFrame:
     """Export the buildings layer as GeoJSON Feature files of at most ``batch_size`` features.
 
-    Returns one row per feature: id and the Feature text, read back from
-    the files written.
+    Returns one row per feature: id and the Feature text, as in the files.
     """
     path = out or job_dir(spark, "geojson_export", tables) + "/features"
     feats = to_features(R.buildings_layer(read_table(spark, tables, "buildings")), "bag.pand",
                         ["id", "status", "bouwjaar"], id="id", geometry="geometry")
-    write_geojson(feats, path, batch_size)
-    text = spark.read.text(path)
-    return text.select(F.get_json_object("value", "$.properties.id").cast("bigint").alias("id"),
-                       F.col("value").alias("feature"))
+    written = write_geojson(feats, path, batch_size)
+    return written.select(F.col("id").cast("bigint").alias("id"), F.col("value").alias("feature"))
 
 
 def run_register_import(spark, tables):

@@ -52,6 +52,16 @@ def test_geojson_batches(spark, scratch):
     assert doc["type"] == "Feature" and doc["geometry"] is None
 
 
+def test_geojson_export_replaces_its_folder(spark, scratch):
+    path = f"{scratch}/gj"
+    for n in (1000, 30, 0):
+        feats = L.to_features(spark.range(n).select("id", F.lit(None).cast("string").alias("geometry")), "demo", ["id"], geometry="geometry")
+        got = L.write_geojson(feats, path, batch_size=10)
+        assert len(got.inputFiles()) < 10
+        assert sorted(r.value for r in got.collect()) == sorted(r.value for r in spark.read.text(path).collect())
+        assert got.count() == n and os.path.exists(f"{path}/_SUCCESS")
+
+
 def test_jsonld_context(spark):
     doc = json.loads(L.to_jsonld(_features(spark), {"name": "demo", "rdf_type": "x:T"},
                                  "https://h").where("id = 'demo.1'").first().doc)
