@@ -58,10 +58,8 @@ def rd_lon_lat(df: DataFrame, wkt: str) -> DataFrame:
 
 def rd_geojson(df: DataFrame, wkt: str, out: str = "geometry") -> DataFrame:
     """Replace WKT column ``wkt`` by ``out``: GeoJSON text of the geometry in WGS84."""
-    g, w = "__geom", "__wgs"
-    df = G.with_wkt_geometry(df, wkt, g, 28992)
-    df = df.withColumn(w, G.to_wgs84(F.col(g)))
-    return df.withColumn(out, G.to_geojson(F.col(w))).drop(g, w)
+    df = G.with_wkt_geometry(df, wkt, "__geom", 28992, wgs84=True)
+    return df.withColumn(out, G.to_geojson(F.col("__geom"))).drop("__geom")
 
 
 def resolve_addresses(addresses: DataFrame, streets: DataFrame, towns: DataFrame) -> DataFrame:

@@ -139,3 +139,31 @@ def test_collection_members_follow_the_rules_of_single_texts(spark):
         assert (r.b is None) == (r.a is None), r.one
         assert r.a is None or r.b.parts[:-1] == r.a.parts, r.one
     assert df.where("a is null").count() == 5
+
+
+def test_texts_are_parsed_together_and_like_one_by_one():
+    import pyarrow as pa
+
+    from kaartlaag.functions import wkt
+    texts = ["POINT Z (1 2 3 4)", "LINESTRING (1e1 .5, +2 -3)", "POLYGON ((0 0, 4 0, 4 4, 0 0), (2 1, 3 1, 3 2, 2 1))",
+             "MULTIPOINT ((1 2), 3 4 5)", "MULTILINESTRING ((0 0, 1 1), (2 2, 3 3))", "POLYGON ((0 0, 4 0, 4 4, 0 1))",
+             "MULTIPOLYGON (((0 0, 4 0, 4 4, 0 0), (2 1, 3 1, 3 2, 2 1)), ((7 7, 8 7, 8 8, 7 7)))"]
+    expected = [("Point", [[[[1, 2, 3]]]]), ("LineString", [[[[10, 0.5], [2, -3]]]]),
+                ("Polygon", [[[[0, 0], [4, 0], [4, 4], [0, 0]], [[2, 1], [3, 1], [3, 2], [2, 1]]]]),
+                ("MultiPoint", [[[[1, 2]]], [[[3, 4, 5]]]]), ("MultiLineString", [[[[0, 0], [1, 1]]], [[[2, 2], [3, 3]]]]), None,
+                ("MultiPolygon", [[[[0, 0], [4, 0], [4, 4], [0, 0]], [[2, 1], [3, 1], [3, 2], [2, 1]]], [[[7, 7], [8, 7], [8, 8], [7, 7]]]])]
+    got = wkt.parse_texts(pa.array(texts), 28992).to_pylist()
+    assert [g and (g["type"], [p["rings"] for p in g["parts"]]) for g in got] == expected
+    assert got == [wkt.parse_text(t, 28992) for t in texts]
+    # Missing, malformed and prefixed texts among them keep their places.
+    mixed = [None, texts[0], "POINT (1)", "SRID=4326;POINT (5 6)", texts[2]]
+    assert wkt.parse_texts(pa.array(mixed), 28992).to_pylist() == [
+        None, got[0], None, {"type": "Point", "srid": 4326, "parts": [{"type": "Point", "rings": [[[5.0, 6.0]]]}]}, got[2]]
+
+
+def test_parsing_straight_to_degrees_is_the_same_conversion(spark):
+    texts = ["POLYGON Z ((120000.5 480000.25 1, 120010 480000 1, 120010 480010 1, 120000.5 480000.25 1))",
+             "SRID=4326;POINT (5.1 52.2 7)", "GEOMETRYCOLLECTION (POINT (155000 463000), LINESTRING (1 2, 3 4))", "POINT (x)", None]
+    df = spark.createDataFrame([(t,) for t in texts], "wkt string")
+    apart = G.with_wkt_geometry(df, "wkt", "g", 28992).select(G.to_wgs84(F.col("g")).alias("g"))
+    assert G.with_wkt_geometry(df, "wkt", "g", 28992, wgs84=True).select("g").collect() == apart.collect()
