@@ -3,7 +3,7 @@
 A zoom level has twice as many tile columns and rows as the one before.  So a
 shape is cut for the lowest level once, and every further level cuts the
 pieces of the one before: an outline with many edges is never compared with
-all tiles that it spans.
+all tiles that it spans.  Shapes that lie in one tile at every level are only moved.
 """
 
 from __future__ import annotations
@@ -99,7 +99,19 @@ def tile_pieces(shapes: DataFrame, lowest: int, highest: int, scratch: Scratch)
     size = G.planar_area(F.struct(F.col("parts"))) + G.planar_length(F.struct(lines.alias("parts")))
     pieces = shapes.withColumns({"x": F.lit(0).cast("long"), "y": F.lit(0).cast("long"),
                                  "parts": F.filter("parts", lambda p: p["type"] != "Point")})
-    levels = []
+    # Most shapes lie in one tile at every level, and need no cut.
+    pieces = scratch.table(pieces.withColumn("__box", G.bbox(F.struct("parts"))).where("__box IS NOT NULL"), "shapes")
+    box, finest = F.col("__box"), 2.0 ** (highest - lowest)
+    whole = ((F.floor(box["minx"] * finest) == F.floor(box["maxx"] * finest))
+             & (F.floor(box["miny"] * finest) == F.floor(box["maxy"] * finest)))
+    tiles = F.array(*[F.struct(F.lit(zoom).alias("zoom"), F.lit(2.0 ** (zoom - lowest)).alias("scale"),
+                               *[F.floor(box[f"min{axis}"] * 2.0 ** (zoom - lowest)).alias(axis) for axis in "xy"])
+                      for zoom in range(lowest, highest + 1)])
+    uncut = pieces.where(whole).drop("x", "y").select("*", F.inline(tiles)).withColumn("parts", _moved(
+        F.col("parts"), lambda v: F.array(v[0] * F.col("scale") - F.col("x"), v[1] * F.col("scale") - F.col("y"))))
+    every = scratch.table(uncut.withColumn("size", size).drop("__box", "scale"), "uncut").where("size > 0")
+
+    pieces, levels = pieces.where(~whole).drop("__box"), []
     for zoom in range(lowest, highest + 1):
         if levels:
             pieces = levels[-1].withColumns({
@@ -107,7 +119,6 @@ def tile_pieces(shapes: DataFrame, lowest: int, highest: int, scratch: Scratch)
         # The filter works on the written table; on the plan it would cut everything twice.
         found = _cut(_cut(pieces, 0), 1).withColumns({"zoom": F.lit(zoom), "size": size})
         levels.append(scratch.table(found, f"zoom{zoom}").where("size > 0"))
-    every = levels[0]
-    for level in levels[1:]:
+    for level in levels:
         every = every.unionByName(level)
     return every

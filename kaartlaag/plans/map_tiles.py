@@ -27,8 +27,8 @@ def vector_map_tiles(shapes: DataFrame, lowest: int, highest: int, scratch: Scra
     ``shapes`` has ``layer``, ``id`` and ``wkt`` in RD coordinates.  Rows that
     repeat all three count once, and missing or unreadable text gives nothing.
     """
-    read = G.with_wkt_geometry(shapes.where("wkt IS NOT NULL").distinct(), "wkt", "shape", 28992).where("shape IS NOT NULL")
-    placed = F.transform(G.to_wgs84(F.col("shape"))["parts"], lambda p: F.struct(
+    read = G.with_wkt_geometry(shapes.where("wkt IS NOT NULL").distinct(), "wkt", "shape", 28992, wgs84=True).where("shape IS NOT NULL")
+    placed = F.transform(F.col("shape.parts"), lambda p: F.struct(
         p["type"].alias("type"), F.transform(p["rings"], lambda r: F.transform(r, lambda v: on_the_map(v, lowest))).alias("rings")))
     return tile_pieces(read.select("layer", "id", placed.alias("parts")), lowest, highest, scratch)
 

@@ -73,3 +73,23 @@ def test_every_zoom_has_the_whole_map(spark, request, scratch, which):
     ids = G.with_wkt_geometry(read_table(spark, folder, "buildings"), "geovlak", "g").where(
         F.size("g.parts") > 0).select("identificatie").distinct().count()
     assert sum(r.objects for r in tiles if r.layer == "bag.pand" and r.zoom == 6) >= ids
+
+
+def test_shapes_within_one_tile_are_not_cut(spark):
+    class Seen(Scratch):
+        tables = {}
+
+        def table(self, df, name):
+            self.tables[name] = super().table(df, name)
+            return self.tables[name]
+
+    rows = [("in", "POLYGON ((5.51 2.26, 5.52 2.26, 5.52 2.27, 5.51 2.26))"), ("over", "LINESTRING (5.49 2.26, 5.51 2.26)")]
+    shapes = G.with_wkt_geometry(spark.createDataFrame(rows, "id string, wkt string"), "wkt", "g")
+    seen = Seen(spark, "test")
+    got = tile_pieces(shapes.select("id", F.col("g.parts").alias("parts")), 0, 3, seen).collect()
+    assert {(r.zoom, r.x, r.y) for r in got if r.id == "in"} == {(0, 5, 2), (1, 11, 4), (2, 22, 9), (3, 44, 18)}
+    assert {(r.zoom, r.x, r.y) for r in got if r.id == "over"} == {
+        (0, 5, 2), (1, 10, 4), (1, 11, 4), (2, 21, 9), (2, 22, 9), (3, 43, 18), (3, 44, 18)}
+    assert [r.size for r in sorted(got, key=lambda r: r.zoom) if r.id == "in"] == pytest.approx([5e-5 * 4 ** z for z in range(4)])
+    cut = [df.where("id = 'in'").count() for name, df in seen.tables.items() if name.startswith("zoom")]
+    assert cut == [0, 0, 0, 0]
